@@ -124,3 +124,28 @@ def predict(model: PipelineModel, df: DataFrame, output: str) -> DataFrame:
     """
     scored = model.transform(df)
     return scored.withColumnRenamed("prediction", output).drop("features")
+
+
+def sweep_fares(df: DataFrame, forest: PipelineModel, hours=SWEEP_HOURS,
+                prcp: float = 0.0) -> DataFrame:
+    """Add ``fare_<h>`` for each hour: the forest's dry-weather fare on a
+    Tuesday at that hour. Each hour is a column, so choosing the cheapest
+    needs no shuffle by request or route."""
+    out = df
+    for hour in hours:
+        scenario = route_features(out, hour, prcp)
+        out = predict(forest, scenario, f"fare_{hour}").drop("hour", "day_of_week", "prcp")
+    return out
+
+
+def cheapest_of(hours=SWEEP_HOURS) -> tuple[F.Column, F.Column]:
+    """(cheapest hour, its fare) over ``fare_<h>`` columns; the earliest
+    hour wins a tie."""
+    best_hour = F.lit(hours[0])
+    best_fare = F.col(f"fare_{hours[0]}")
+    for hour in hours[1:]:
+        fare = F.col(f"fare_{hour}")
+        cheaper = fare < best_fare
+        best_hour = F.when(cheaper, F.lit(hour)).otherwise(best_hour)
+        best_fare = F.when(cheaper, fare).otherwise(best_fare)
+    return best_hour.cast("int"), best_fare
