@@ -149,3 +149,94 @@ def cheapest_of(hours=SWEEP_HOURS) -> tuple[F.Column, F.Column]:
         best_hour = F.when(cheaper, F.lit(hour)).otherwise(best_hour)
         best_fare = F.when(cheaper, fare).otherwise(best_fare)
     return best_hour.cast("int"), best_fare
+
+
+def answer_requests(requests: DataFrame, lookups: places.PlaceLookups, routes: DataFrame,
+                    zones: DataFrame, rush_summary: DataFrame, headline: DataFrame,
+                    forest: PipelineModel, boosted: PipelineModel) -> DataFrame:
+    """Answer every logged request with its tool, in one lazy plan.
+
+    Returns one row per request with ``request_id``, ``tool``, ``status``
+    and the columns of its answer (NULL where a tool has none) plus a short
+    ``reply`` text. Unknown tools and impossible hours get an error status;
+    every other request is answered.
+    """
+    checked = request_status(requests)
+    route_rows = resolve_route_requests(checked, lookups, routes)
+
+    def of_tool(df: DataFrame, tool: str) -> DataFrame:
+        return df.where(F.col("tool") == tool)
+
+    basic = predict(boosted, route_features(of_tool(route_rows, PREDICT_FARE_BASIC), BASIC_HOUR),
+                    "fare")
+    weather_in = with_rain_precip(of_tool(route_rows, PREDICT_FARE_WEATHER))
+    weather_in = route_features(weather_in, F.coalesce(F.col("hour"), F.lit(DEFAULT_HOUR)).cast("int"))
+    weather = predict(forest, weather_in, "_fare").withColumn(
+        "fare", F.when(F.col("status") == STATUS_OK, F.col("_fare"))).drop("_fare")
+    premium_in = of_tool(route_rows, COMPARE_MODELS)
+    clear = predict(boosted, route_features(premium_in, PREMIUM_HOUR), "clear_fare")
+    rain = predict(forest, route_features(clear, PREMIUM_HOUR, RAIN_PRECIP_SCENARIO), "rain_fare")
+    premium = rain.withColumn("impact", F.col("rain_fare") - F.col("clear_fare"))
+    swept = sweep_fares(of_tool(route_rows, OPTIMIZE_TRAVEL_TIME), forest)
+    best_hour, best_fare = cheapest_of()
+    sweep = swept.withColumn("cheapest_hour", best_hour).withColumn("cheapest_fare", best_fare)
+    zone_rows = zone_questions(of_tool(checked, GET_ZONE_METRICS), lookups, zones, rush_summary)
+    zone_rows = zone_rows.withColumn("tool", F.lit(GET_ZONE_METRICS)).withColumn(
+        "status", F.lit(STATUS_OK))
+    stats = F.broadcast(headline.withColumn("_tool", F.lit(GET_WEATHER_IMPACT_STATS)))
+    stats_rows = of_tool(checked, GET_WEATHER_IMPACT_STATS).join(
+        stats, F.col("tool") == F.col("_tool"), "left").drop("_tool")
+    unknown = checked.where(F.col("status") == STATUS_UNKNOWN_TOOL)
+
+    answer_cols = ["request_id", "tool", "status", "pu_location_id", "do_location_id",
+                   "trip_distance", "distance_source", "hour", "prcp", "fare", "clear_fare",
+                   "rain_fare", "impact", "fare_9", "fare_14", "fare_19", "cheapest_hour",
+                   "cheapest_fare", "location_id", "zone", "trip_count", "avg_fare",
+                   "rain_distance_change_pct", "peak_temp_bin"]
+    parts = [basic, weather, premium, sweep, zone_rows, stats_rows, unknown]
+    combined = None
+    for part in parts:
+        keep = part.select(*[c for c in answer_cols if c in part.columns])
+        combined = keep if combined is None else combined.unionByName(keep, allowMissingColumns=True)
+    combined = combined.select(*answer_cols)
+    return combined.withColumn("reply", reply_text())
+
+
+# Precipitation used for the rainy scenario of the rain premium.
+RAIN_PRECIP_SCENARIO = 0.5
+
+
+def reply_text() -> F.Column:
+    """A one-line answer per tool, for display next to the typed columns."""
+    tool = F.col("tool")
+
+    def money(name: str) -> F.Column:
+        return F.format_number(F.col(name), 2)
+
+    return (
+        F.when(F.col("status") == STATUS_UNKNOWN_TOOL, F.lit("Tool not found"))
+        .when(F.col("status") == STATUS_BAD_HOUR, F.lit("Error: hour must be between 0 and 23"))
+        .when(tool == PREDICT_FARE_BASIC,
+              F.concat(F.lit("Estimate: $"), money("fare"), F.lit(" ("),
+                       F.format_number(F.col("trip_distance"), 1), F.lit(" miles)")))
+        .when(tool == PREDICT_FARE_WEATHER,
+              F.concat(F.lit("Weather adjusted fare: $"), money("fare")))
+        .when(tool == COMPARE_MODELS,
+              F.concat(F.lit("Clear: $"), money("clear_fare"), F.lit(" | Rain: $"),
+                       money("rain_fare"), F.lit(" | Impact: $"), money("impact")))
+        .when(tool == OPTIMIZE_TRAVEL_TIME,
+              F.concat(F.lit("9:00 -> $"), money("fare_9"), F.lit(" | 14:00 -> $"),
+                       money("fare_14"), F.lit(" | 19:00 -> $"), money("fare_19"),
+                       F.lit(" | cheapest "), F.col("cheapest_hour").cast("string"), F.lit(":00")))
+        .when(tool == GET_ZONE_METRICS,
+              F.when(F.col("trip_count").isNull(),
+                     F.concat(F.lit("No data for "), F.coalesce(F.col("zone"), F.lit("?")),
+                              F.lit(" (ID: "), F.col("location_id").cast("string"), F.lit(")")))
+              .otherwise(F.concat(F.col("zone"), F.lit(": "), F.col("trip_count").cast("string"),
+                                  F.lit(" rush-hour trips, average fare $"), money("avg_fare"))))
+        .when(tool == GET_WEATHER_IMPACT_STATS,
+              F.concat(F.lit("Rain changes trip distance by "),
+                       F.coalesce(F.format_number(F.col("rain_distance_change_pct"), 1), F.lit("?")),
+                       F.lit("%. Demand peaks in the "),
+                       F.coalesce(F.col("peak_temp_bin").cast("string"), F.lit("?")),
+                       F.lit("F band."))))
