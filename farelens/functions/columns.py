@@ -47,21 +47,29 @@ RAIN_TEXT_PRECIP = 0.5
 def parse_wall_clock(text: Column) -> Column:
     """Parse 12-hour wall-clock text into a TIMESTAMP_NTZ, or NULL.
 
-    The fields are assembled with ``try_make_timestamp_ntz``, which neither
+    One anchored regular expression checks the layout; once it matches,
+    every field sits at a fixed offset and is read with ``substring``. The
+    fields are assembled with ``try_make_timestamp_ntz``, which neither
     consults the session time zone nor fails on an impossible date such as
     30 February, so the result never shifts around daylight-saving changes.
     """
-    def field(i: int) -> Column:
-        return F.regexp_extract(text, WALL_CLOCK_PATTERN, i).cast("int")
+    def field(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
 
     well_formed = text.rlike(WALL_CLOCK_PATTERN)
-    hour12 = field(4)
-    is_pm = F.regexp_extract(text, WALL_CLOCK_PATTERN, 7) == F.lit("PM")
-    hour24 = (hour12 % 12) + F.when(is_pm, 12).otherwise(0)
-    ts = F.try_make_timestamp_ntz(field(3), field(1), field(2), hour24, field(5), field(6))
+    is_pm = F.substring(text, 21, 2) == F.lit("PM")
+    hour24 = (field(12, 2) % 12) + F.when(is_pm, 12).otherwise(0)
+    ts = F.try_make_timestamp_ntz(field(7, 4), field(1, 2), field(4, 2), hour24,
+                                  field(15, 2), field(18, 2))
     return F.when(well_formed, ts)
 
 
+def year_month(ts: Column) -> Column:
+    """'yyyy-MM' of a TIMESTAMP_NTZ, from its fields (no time zone involved)."""
+    return F.concat(F.lpad(F.year(ts).cast("string"), 4, "0"), F.lit("-"),
+                    F.lpad(F.month(ts).cast("string"), 2, "0"))
+
+
 def day_of_week(ts: Column) -> Column:
     """Weekday numbered 1 = Sunday through 7 = Saturday."""
     return F.dayofweek(ts)

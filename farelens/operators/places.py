@@ -181,13 +181,14 @@ def settle_distance(requests: DataFrame, routes: DataFrame, given: F.Column) ->
 
     ``given`` is the caller's number (NULL when absent or unusable). It wins
     even when zero or negative; otherwise the route's mean distance in that
-    direction; otherwise 5 miles. The route table is bounded by the square
-    of the zone count, so it is broadcast after a size check.
+    direction; otherwise 5 miles. The route table holds one row per zone
+    pair seen in history: it is checkpointed once and broadcast after a
+    size check, else joined with a shuffle.
     """
     lookup = bounded_broadcast(
         routes.select(F.col("pu_location_id").alias("_rpu"), F.col("do_location_id").alias("_rdo"),
                       F.col("avg_distance").alias("_route_distance")),
-        ROUTE_BROADCAST_ROWS)
+        ROUTE_BROADCAST_ROWS, materialize=True)
     with_given = requests.withColumn("_given", given)
     joined = with_given.join(
         lookup,

@@ -90,7 +90,7 @@ def late_trip_report(timed: DataFrame) -> DataFrame:
 
     ``timed`` holds raw trip records with ``pickup_ts``.
     """
-    pickup_month = F.date_format(F.col("pickup_ts"), "yyyy-MM")
+    pickup_month = C.year_month(F.col("pickup_ts"))
     is_late = F.col("pickup_ts").isNotNull() & (pickup_month < F.col("file_month"))
     file_start = F.try_to_date(F.concat(F.col("file_month"), F.lit("-01")), "yyyy-MM-dd")
     months_late = F.months_between(file_start, F.trunc(F.col("pickup_ts").cast("date"), "month"))
@@ -105,7 +105,7 @@ def late_trip_report(timed: DataFrame) -> DataFrame:
 def monthly_borough_summary(enriched: DataFrame) -> DataFrame:
     """Trips and mean fare per pickup month (from the pickup time) and borough."""
     return (enriched.where(F.col("pickup_ts").isNotNull())
-            .withColumn("pickup_month", F.date_format("pickup_ts", "yyyy-MM"))
+            .withColumn("pickup_month", C.year_month(F.col("pickup_ts")))
             .groupBy("pickup_month", "pu_borough")
             .agg(*_fare_stats()))
 

@@ -162,33 +162,47 @@ def cross_validated_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- route models
 
 
-def route_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, PipelineModel]:
-    """(forest with rain, boosted trees without), fitted on the half sample."""
-    def sample() -> DataFrame:
-        return trip_sample(spark, data_dir)
+def _route_bins(spark: SparkSession, data_dir: str) -> int:
+    key = (spark.sparkContext.applicationId, data_dir, "route_bins")
+    if key not in _BINS:
+        _BINS[key] = models.distinct_id_bins(trip_sample(spark, data_dir))
+    return _BINS[key]
+
+
+_BINS: dict[tuple[str, str, str], int] = {}
+
 
-    def bins() -> int:
-        return models.distinct_id_bins(sample())
+def route_forest_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The route forest with rain, fitted on the half sample."""
+    return fitted(spark, data_dir, "route_forest", lambda: models.fit(
+        models.numeric_pipeline(features.ROUTE_RAIN_NUMERIC,
+                                models.route_forest(_route_bins(spark, data_dir))),
+        trip_sample(spark, data_dir)))
 
-    forest = fitted(spark, data_dir, "route_forest", lambda: models.fit(
-        models.numeric_pipeline(features.ROUTE_RAIN_NUMERIC, models.route_forest(bins())),
-        sample()))
-    boosted = fitted(spark, data_dir, "route_boosted", lambda: models.fit(
-        models.numeric_pipeline(features.ROUTE_NUMERIC, models.route_boosted(bins())),
-        sample()))
-    return forest, boosted
+
+def route_boosted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The route boosted trees without weather, fitted on the half sample."""
+    return fitted(spark, data_dir, "route_boosted", lambda: models.fit(
+        models.numeric_pipeline(features.ROUTE_NUMERIC,
+                                models.route_boosted(_route_bins(spark, data_dir))),
+        trip_sample(spark, data_dir)))
+
+
+def route_models(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, PipelineModel]:
+    """(forest with rain, boosted trees without), fitted on the half sample."""
+    return route_forest_model(spark, data_dir), route_boosted_model(spark, data_dir)
 
 
 def route_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route forest predictions for the route rows held back from the sample."""
-    forest, _ = route_models(spark, data_dir)
+    forest = route_forest_model(spark, data_dir)
     held = sampling.held_back(route_training_rows(spark, data_dir))
     return forest.transform(held).select("trip_id", "prediction")
 
 
 def route_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route boosted-tree predictions for the held-back route rows."""
-    _, boosted = route_models(spark, data_dir)
+    boosted = route_boosted_model(spark, data_dir)
     held = sampling.held_back(route_training_rows(spark, data_dir))
     return boosted.transform(held).select("trip_id", "prediction")
 

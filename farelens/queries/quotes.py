@@ -19,7 +19,7 @@ def _route_requests(spark: SparkSession, data_dir: str, tool: str) -> DataFrame:
 
 def quote_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip-only fare at 14:00 on a Tuesday for every basic fare request."""
-    _, boosted = model_queries.route_models(spark, data_dir)
+    boosted = model_queries.route_boosted_model(spark, data_dir)
     resolved = _route_requests(spark, data_dir, quotes.PREDICT_FARE_BASIC)
     scenario = quotes.route_features(resolved, quotes.BASIC_HOUR)
     return quotes.predict(boosted, scenario, "fare").select(
@@ -29,7 +29,7 @@ def quote_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather-adjusted fare at the requested hour; impossible hours rejected."""
-    forest, _ = model_queries.route_models(spark, data_dir)
+    forest = model_queries.route_forest_model(spark, data_dir)
     resolved = quotes.request_status(_route_requests(spark, data_dir, quotes.PREDICT_FARE_WEATHER))
     scenario = quotes.route_features(
         quotes.with_rain_precip(resolved),
@@ -58,7 +58,7 @@ def rain_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def departure_hour_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry fares at 9, 14 and 19 o'clock per request, cheapest flagged."""
-    forest, _ = model_queries.route_models(spark, data_dir)
+    forest = model_queries.route_forest_model(spark, data_dir)
     resolved = _route_requests(spark, data_dir, quotes.OPTIMIZE_TRAVEL_TIME)
     swept = quotes.sweep_fares(resolved, forest)
     best_hour, _ = quotes.cheapest_of()
@@ -76,7 +76,7 @@ def departure_hour_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def cheapest_departure_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every route with history, dry fares at 9, 14 and 19 o'clock and
     the cheapest hour."""
-    forest, _ = model_queries.route_models(spark, data_dir)
+    forest = model_queries.route_forest_model(spark, data_dir)
     routes = place_queries.routes(spark, data_dir).withColumnRenamed("avg_distance", "trip_distance")
     swept = quotes.sweep_fares(routes, forest)
     best_hour, best_fare = quotes.cheapest_of()

@@ -40,10 +40,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     one gets a fresh private folder; a cluster session without one is an
     error, because a machine-local folder is not visible to every executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if root:
+        if not context_dir:
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -66,13 +67,21 @@ def new_run_path(spark: SparkSession, kind: str) -> str:
     return work_path(spark, kind, uuid.uuid4().hex)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int, materialize: bool = False) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap on a
-    dimension table. A larger input is returned unhinted and Spark chooses a
-    shuffle join, with adaptive execution splitting skewed partitions.
+    dimension table. A table derived from a large input should be passed
+    with ``materialize=True``: it is then checkpointed to the shared work
+    folder first, so the check and the join read the stored rows instead of
+    computing the derivation twice, and a lost executor re-reads them
+    rather than recomputing. A larger input is returned unhinted and Spark
+    chooses a shuffle join, with adaptive execution splitting skewed
+    partitions.
     """
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 
