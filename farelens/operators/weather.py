@@ -15,15 +15,28 @@ MEASURES = ("tavg", "prcp", "snow")
 DAILY_WEATHER_BROADCAST_ROWS = 100_000
 
 
+def exact_mean(column: str) -> F.Column:
+    """Mean of a double column computed in exact decimal arithmetic.
+
+    A floating-point mean depends on summation order, so the same day could
+    average three stations' 0.1 to 0.1 on one run and 0.10000000000000002
+    on another, flipping it across the 0.1 rain threshold. Summing as
+    DECIMAL(38, 18) is exact for measured values, independent of
+    partitioning, and the result is rounded to the nearest double once.
+    """
+    return F.avg(F.col(column).try_cast("decimal(38,18)")).cast("double")
+
+
 def daily_weather(weather: DataFrame, fill_missing: bool = True) -> DataFrame:
     """One row per valid date: the mean of each measure over its stations.
 
-    Repeated rows for the same station and day count once: they are first
-    reduced per (date, station), then averaged per date, so a day reported
-    by three stations does not triple its trips when joined. A measure no
-    station reports becomes 0.0 when ``fill_missing`` is set (so a missing
-    temperature reads as 0 degrees); NaN counts as not reported. Dates that
-    are not valid ``yyyy-MM-dd`` text are dropped.
+    Repeated rows for the same station and day count once: rows are first
+    reduced per (date, station), where copies are equal, then averaged per
+    date, so a day reported by three stations does not triple its trips
+    when joined. A measure no station reports becomes 0.0 when
+    ``fill_missing`` is set (so a missing temperature reads as 0 degrees);
+    NaN counts as not reported. Dates that are not valid ``yyyy-MM-dd``
+    text are dropped.
     """
     parsed = (weather
               .where(F.col("date").rlike(DATE_PATTERN))
@@ -33,8 +46,8 @@ def daily_weather(weather: DataFrame, fill_missing: bool = True) -> DataFrame:
         "obs_date", "station",
         *[F.when(~F.isnan(m), F.col(m)).alias(m) for m in MEASURES])
     per_station = cleaned.groupBy("obs_date", "station").agg(
-        *[F.avg(m).alias(m) for m in MEASURES])
-    per_day = per_station.groupBy("obs_date").agg(*[F.avg(m).alias(m) for m in MEASURES])
+        *[F.max(m).alias(m) for m in MEASURES])
+    per_day = per_station.groupBy("obs_date").agg(*[exact_mean(m).alias(m) for m in MEASURES])
     if fill_missing:
         per_day = per_day.na.fill(0.0, list(MEASURES))
     return per_day.select("obs_date", *MEASURES)

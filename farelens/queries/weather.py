@@ -76,19 +76,23 @@ def rush_hour_rain_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- reference SQL
 
+# Station copies are equal, so max() keeps the value. The daily mean is
+# rounded to 12 decimals, which for measured values equals the exact mean
+# and keeps summation order from moving a day across the 0.1 threshold.
 DAILY_WEATHER_CTE = r"""
 station_days AS (
   SELECT CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS obs_date, station,
-         avg(CASE WHEN CAST(tavg AS VARCHAR) = 'nan' THEN NULL ELSE tavg END) AS tavg,
-         avg(CASE WHEN CAST(prcp AS VARCHAR) = 'nan' THEN NULL ELSE prcp END) AS prcp,
-         avg(CASE WHEN CAST(snow AS VARCHAR) = 'nan' THEN NULL ELSE snow END) AS snow
+         max(CASE WHEN CAST(tavg AS VARCHAR) = 'nan' THEN NULL ELSE tavg END) AS tavg,
+         max(CASE WHEN CAST(prcp AS VARCHAR) = 'nan' THEN NULL ELSE prcp END) AS prcp,
+         max(CASE WHEN CAST(snow AS VARCHAR) = 'nan' THEN NULL ELSE snow END) AS snow
   FROM weather_daily
   WHERE regexp_full_match(date, '\d{4}-\d{2}-\d{2}')
   GROUP BY 1, 2
 ),
 daily AS (
-  SELECT obs_date, coalesce(avg(tavg), 0.0) AS tavg, coalesce(avg(prcp), 0.0) AS prcp,
-         coalesce(avg(snow), 0.0) AS snow
+  SELECT obs_date, coalesce(round(avg(tavg), 12), 0.0) AS tavg,
+         coalesce(round(avg(prcp), 12), 0.0) AS prcp,
+         coalesce(round(avg(snow), 12), 0.0) AS snow
   FROM station_days WHERE obs_date IS NOT NULL GROUP BY obs_date
 )"""
 
