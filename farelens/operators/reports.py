@@ -203,3 +203,20 @@ def rush_hour_rain_fares(integrated: DataFrame) -> DataFrame:
             .withColumn("time_bin", C.time_bin(F.col("hour")))
             .withColumn("condition", C.rain_condition(F.col("prcp")))
             .groupBy("time_bin", "condition").agg(*_fare_stats()))
+
+
+def trip_duration_by_borough(timed: DataFrame) -> DataFrame:
+    """Trip durations per pickup borough, over valid trips with both times.
+
+    ``negative_duration_trips`` counts drop-offs recorded before their
+    pickup, a known recording fault; the mean and maximum duration in
+    minutes are taken over the other trips.
+    """
+    seconds = F.timestamp_diff("SECOND", F.col("pickup_ts"), F.col("dropoff_ts"))
+    minutes = F.when(seconds >= 0, seconds / 60.0)
+    return (timed.where(F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull())
+            .groupBy("pu_borough")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(seconds < 0).alias("negative_duration_trips"),
+                 F.avg(minutes).alias("avg_duration_min"),
+                 F.max(minutes).alias("max_duration_min")))

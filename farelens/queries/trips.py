@@ -138,6 +138,12 @@ def monthly_borough_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_borough_summary(enriched)
 
 
+def trip_duration_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip durations per pickup borough, with drop-offs before pickup counted."""
+    timed = trips.with_pickup_times(_valid_with_pickup_zone(spark, data_dir))
+    return reports.trip_duration_by_borough(timed)
+
+
 def zone_id_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display name of every zone ID used by trips."""
     ids = places.trip_zone_ids(inputs.trip_records(spark, data_dir))
@@ -268,6 +274,16 @@ SELECT strftime(pickup_ts, '%Y-%m') AS pickup_month, pu_borough, count(*) AS tri
        avg(total_amount) AS avg_fare
 FROM enriched WHERE pickup_ts IS NOT NULL GROUP BY 1, 2"""
 
+TRIP_DURATION_BY_BOROUGH_SQL = "WITH " + VALID_TRIPS_CTE + """,
+durations AS (
+  SELECT pu_borough, date_diff('second', pickup_ts, dropoff_ts) AS secs
+  FROM enriched WHERE pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL
+)
+SELECT pu_borough, count(*) AS trips, count(*) FILTER (WHERE secs < 0) AS negative_duration_trips,
+       avg(CASE WHEN secs >= 0 THEN secs / 60.0 END) AS avg_duration_min,
+       max(CASE WHEN secs >= 0 THEN secs / 60.0 END) AS max_duration_min
+FROM durations GROUP BY pu_borough"""
+
 ZONE_ID_NAMES_SQL = """
 WITH ids AS (
   SELECT pu_location_id AS location_id FROM trip_records WHERE pu_location_id IS NOT NULL

@@ -25,6 +25,7 @@ CASES = [
     ("late_trip_report", q.LATE_TRIP_REPORT_SQL),
     ("monthly_borough_summary", q.MONTHLY_BOROUGH_SUMMARY_SQL),
     ("zone_id_names", q.ZONE_ID_NAMES_SQL),
+    ("trip_duration_by_borough", q.TRIP_DURATION_BY_BOROUGH_SQL),
     ("trip_ingest_validation", q.TRIP_INGEST_VALIDATION_SQL),
 ]
 
