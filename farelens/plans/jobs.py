@@ -1,7 +1,8 @@
 """End-to-end batch jobs.
 
-Each job reads its inputs with declared schemas, writes its outputs as
-Parquet with overwrite semantics, and returns the stored table read back.
+Each job reads its inputs with declared schemas, writes each output as a new
+version of a Parquet table (readers see the newest committed version, so a
+rerun replaces earlier output), and returns the stored table read back.
 Later stages start from stored tables, which cuts the lineage: a lost
 executor costs a re-read of the stored table, never a recomputation of the
 whole chain, and the enriched table is computed once rather than once per
@@ -58,7 +59,7 @@ def ingest_trips(spark: SparkSession, trips_path: str, out: OutputPaths) -> Data
     typed = trips.ingest_problems(tables.read_trip_records(spark, trips_path))
     path = out.table("typed_trips")
     sinks.write_table(typed, path)
-    return spark.read.parquet(path)
+    return sinks.read_current(spark, path)
 
 
 # ------------------------------------------------------------- preparation
@@ -133,7 +134,7 @@ def baseline_model_comparison(spark: SparkSession, enriched_path: str,
             spark.createDataFrame(fold_rows,
                                   "model string, fold int, n_fit bigint, n_eval bigint, rmse double"),
             out.table("cross_validation"))
-    return spark.read.parquet(out.table("model_comparison"))
+    return sinks.read_current(spark, out.table("model_comparison"))
 
 
 def weather_forest_training(spark: SparkSession, integrated_path: str,
@@ -151,7 +152,7 @@ def weather_forest_training(spark: SparkSession, integrated_path: str,
         [(evaluation.model, evaluation.n_scored, evaluation.rmse, evaluation.r2)],
         "model string, n_scored bigint, rmse double, r2 double")
     sinks.write_table(metrics, out.table("weather_model_metrics"))
-    return spark.read.parquet(out.table("weather_model_metrics"))
+    return sinks.read_current(spark, out.table("weather_model_metrics"))
 
 
 def route_model_training(spark: SparkSession, integrated_path: str,
@@ -168,7 +169,7 @@ def route_model_training(spark: SparkSession, integrated_path: str,
     sinks.save_model(forest, out.model("route_forest"))
     sinks.save_model(boosted, out.model("route_boosted"))
     sinks.write_table(places.route_distances(integrated), out.table("route_distances"))
-    return spark.read.parquet(out.table("route_distances"))
+    return sinks.read_current(spark, out.table("route_distances"))
 
 
 # ----------------------------------------------------------------- quotes
@@ -189,8 +190,8 @@ def quote_service_batch(spark: SparkSession, inputs: InputPaths, enriched_path:
     integrated = tables.read_integrated_trips(spark, integrated_path)
     replies = quotes.answer_requests(
         tables.read_tool_requests(spark, inputs.tool_requests), lookups,
-        spark.read.parquet(routes_path), zones, reports.rush_hour_zone_summary(enriched),
+        sinks.read_current(spark, routes_path), zones, reports.rush_hour_zone_summary(enriched),
         reports.weather_headline(integrated), sinks.load_model(route_forest_path),
         sinks.load_model(route_boosted_path))
     sinks.write_table(replies, out.table("quote_replies"))
-    return spark.read.parquet(out.table("quote_replies"))
+    return sinks.read_current(spark, out.table("quote_replies"))

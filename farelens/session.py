@@ -86,26 +86,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int, materialize: bool = False) -
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side checks of a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked through Hadoop so any file system works."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a table written by Spark at ``path`` finished committing."""
-    return path_exists(spark, path + "/_SUCCESS")
-
-
 __all__ = [
     "build_session", "checkpoint_root", "work_path", "new_run_path",
-    "bounded_broadcast", "path_exists", "committed", "local_path",
+    "bounded_broadcast",
     "DEFAULT_CONF",
 ]

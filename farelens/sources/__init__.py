@@ -11,11 +11,11 @@ from farelens.sources.tables import (
     read_integrated_trips,
     table_path,
 )
-from farelens.sources.sinks import write_table, save_model, load_model
+from farelens.sources.sinks import load_model, read_current, save_model, write_table
 
 __all__ = [
     "read_table", "read_trip_records", "read_taxi_zones", "read_weather_daily",
     "read_zone_aliases", "read_tool_requests", "read_enriched_trips",
     "read_integrated_trips", "table_path", "write_table", "save_model",
-    "load_model",
+    "load_model", "read_current",
 ]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelens import schemas
+from farelens.sources import versions
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -54,6 +55,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str | None = None) -> DataFrame:
     """Read a Parquet or CSV table at ``path`` into ``schema``."""
     fmt = fmt or _format_of(path)
+    path = versions.resolve(spark, path)
     if fmt == "csv":
         raw = (spark.read.option("header", "true")
                .option("inferSchema", "false")
