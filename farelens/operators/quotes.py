@@ -162,7 +162,10 @@ def answer_requests(requests: DataFrame, lookups: places.PlaceLookups, routes: D
     every other request is answered.
     """
     checked = request_status(requests)
-    route_rows = resolve_route_requests(checked, lookups, routes)
+    # Four tools branch off the resolved route requests; storing them once
+    # in the shared checkpoint folder keeps each branch from redoing the
+    # resolution joins and cuts the lineage before scoring.
+    route_rows = resolve_route_requests(checked, lookups, routes).checkpoint(eager=True)
 
     def of_tool(df: DataFrame, tool: str) -> DataFrame:
         return df.where(F.col("tool") == tool)

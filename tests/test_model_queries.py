@@ -59,6 +59,7 @@ def test_sample_within_tolerance(spark, sf_dir):
 
 
 def test_one_hot_example(spark):
+    # Zone names made up for this test.
     rows = spark.createDataFrame([("b",), ("b",), ("a",), ("a",), ("c",)], "pu_zone string")
     idx = features.zone_index(rows)
     got = {r["pu_zone"]: (r["zone_index"], list(r["one_hot"]))

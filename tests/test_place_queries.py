@@ -31,6 +31,7 @@ def test_matches_sql(spark, sf_dir, duck, name, sql):
 
 @pytest.fixture(scope="module")
 def zones(spark):
+    # Zone names made up for this test.
     return spark.createDataFrame(
         [(1, "Halvik", "Airfield", "Airports"),
          (2, "Carrow", "Red Widget Square", "Core Zone"),
@@ -44,6 +45,7 @@ def zones(spark):
 
 @pytest.fixture(scope="module")
 def aliases(spark):
+    # Nicknames made up for this test.
     return spark.createDataFrame(
         [("hub", "WIDGET"), ("pier", "Pier 7/Lock 9 (100% Dock)"), ("dt", "hub")],
         "alias string, target string")
@@ -90,6 +92,7 @@ def test_zone_names_unknown_id(spark, zones):
 
 
 def test_distance_rules(spark):
+    # Requests made up for this test, with typed distances in odd forms.
     reqs = spark.createDataFrame(
         [(1, 5, 7, "0"), (2, 5, 7, "far"), (3, 7, 5, None), (4, 5, 7, " -2.5 "),
          (5, 5, 7, "5mi"), (6, 5, 7, "NaN"), (7, 5, 7, "1,234.5"), (8, 5, 7, ""),
@@ -114,6 +117,7 @@ def test_rain_text(spark):
 
 
 def test_request_status(spark):
+    # Logged requests made up for this test.
     df = spark.createDataFrame(
         [(1, "predict_fare_weather", 24), (2, "predict_fare_weather", None),
          (3, "Predict_Fare_Basic", 5), (4, "predict_fare_basic", 99), (5, None, None),

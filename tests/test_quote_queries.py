@@ -92,6 +92,7 @@ def test_cheapest_departure_by_route(spark, small_dir):
 
 def test_equal_fares_pick_earliest_hour(spark):
     from farelens.operators import quotes
+    # Fares made up for this test.
     df = spark.createDataFrame([(1, 5.0, 5.0, 5.0), (2, 6.0, 4.0, 4.0)],
                                "request_id long, fare_9 double, fare_14 double, fare_19 double")
     hour, fare = quotes.cheapest_of()

@@ -47,6 +47,7 @@ def _weather_rows(spark, rows):
 
 
 def test_daily_weather_edge_cases(spark):
+    # Station rows made up for this test.
     rows = [
         ("A", "a", "2023-01-01", None, 0.2, None, None, 40.0, None, None),
         ("A", "a", "2023-01-01", None, 0.2, None, None, 40.0, None, None),  # exact repeat
@@ -66,6 +67,7 @@ def test_daily_weather_edge_cases(spark):
 
 
 def test_bins_and_labels(spark):
+    # Daily weather values made up for this test.
     df = spark.createDataFrame(
         [(1, 39.0, 0.1, 0.0), (2, -5.0, 0.11, 0.0), (3, -15.0, 0.0, 0.0), (4, 39.5, 0.0, 0.0)],
         "trip_id long, tavg double, prcp double, snow double")
@@ -79,3 +81,16 @@ def test_snow_impact_without_snow(spark):
     df = spark.createDataFrame([(1, 10.0, 0.0)], "trip_id long, total_amount double, snow double")
     row = reports.snow_impact(df).collect()
     assert [tuple(r) for r in row] == [(None, 0)]
+
+
+def test_station_mean_at_the_rain_threshold_is_exact(spark):
+    # Station rows made up for this test: three stations each at exactly 0.1.
+    rows = [(s, s, "2023-03-01", None, 0.1, 0.0, None, 10.1 if s == "A" else 9.95, None, None)
+            for s in ("A", "B", "C")]
+    day = weather.daily_weather(_weather_rows(spark, rows).repartition(3)).collect()[0]
+    assert day["prcp"] == 0.1
+    from farelens.functions import columns as C
+    label = spark.createDataFrame([(day["prcp"],)], "prcp double").select(
+        C.rain_condition(F.col("prcp"))).collect()[0][0]
+    assert label == "Clear"
+    assert day["tavg"] == 10.0
