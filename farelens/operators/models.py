@@ -1,10 +1,12 @@
 """Fare models with MLlib: pipelines, fitting, scoring and evaluation.
 
 Fits run distributed: linear regression aggregates the normal equations on
-the executors, and tree ensembles aggregate split statistics per node. The
-training rows are laid out by a hash of the trip key and sorted within each
-partition before fitting, so seeded bagging and split sampling see the same
-rows in the same order on every run, whatever the input's file layout.
+the executors, and tree ensembles aggregate split statistics per node.
+Before an estimator fits, exact copies of a row are collapsed into one row
+with a weight (so a record resent many times costs one row), and the rows
+are laid out by a hash of the trip key and sorted within each partition, so
+seeded bagging and split sampling see the same rows in the same order on
+every run, whatever the input's file layout.
 """
 
 from __future__ import annotations
@@ -112,13 +114,36 @@ def stable_layout(df: DataFrame, key: str = "trip_id", partitions: int | None =
     return df.repartition(n, key).sortWithinPartitions(*df.columns)
 
 
+def collapse_copies(df: DataFrame, weight: str = "copies") -> DataFrame:
+    """One row per distinct row, weighted by how often it occurs.
+
+    Exact copies (resent records) become one weighted row. The grouping
+    has a map-side phase, so a record resent a huge number of times is
+    reduced in every task and never piles up in one partition of the fit
+    input. Weighted least squares and weighted tree statistics equal those
+    of the repeated rows.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("double").alias(weight))
+
+
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit ``pipeline`` on ``train``, persisted for the fit's many passes."""
-    rows = stable_layout(train).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit ``pipeline`` on ``train``: feature stages on every row, the
+    estimator on the rows with exact copies collapsed into weights.
+
+    The feature stages see every copy, so zone frequencies count repeats.
+    The estimator's input is collapsed, laid out deterministically and
+    persisted for the fit's many passes.
+    """
+    stages = pipeline.getStages()
+    feature_stages, estimator = stages[:-1], stages[-1]
+    features_model = Pipeline(stages=feature_stages).fit(train)
+    weighted = stable_layout(collapse_copies(train))
+    rows = features_model.transform(weighted).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return pipeline.fit(rows)
+        fitted = estimator.copy().setWeightCol("copies").fit(rows)
     finally:
         rows.unpersist()
+    return PipelineModel(stages=[*features_model.stages, fitted])
 
 
 # --------------------------------------------------------------- metrics
