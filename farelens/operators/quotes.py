@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions import columns as C
 from farelens.operators import places
+from farelens.session import bounded_broadcast
 
 PREDICT_FARE_BASIC = "predict_fare_basic"
 PREDICT_FARE_WEATHER = "predict_fare_weather"
@@ -96,13 +97,14 @@ def zone_questions(requests: DataFrame, lookups: places.PlaceLookups, zones: Dat
     The place resolves to an ID, the ID to its display name, and the name
     to the summary row with that exact name. Requests about zones without
     rush-hour trips keep their row with NULL metrics. The summary has one
-    row per zone name, so it is broadcast.
+    row per zone name; it is stored once and broadcast after a size check.
     """
     asked = requests.where(F.col("tool") == GET_ZONE_METRICS)
     resolved = places.resolve_places(asked, "zone_name", lookups)
     named = places.zone_names(resolved, zones)
-    summary = F.broadcast(rush_summary.select(
-        F.col("pu_zone").alias("_pu_zone"), "trip_count", "avg_fare"))
+    summary = bounded_broadcast(
+        rush_summary.select(F.col("pu_zone").alias("_pu_zone"), "trip_count", "avg_fare"),
+        places.NAME_LOOKUP_BROADCAST_ROWS, materialize=True)
     return (named.join(summary, F.col("zone") == F.col("_pu_zone"), "left")
             .select("request_id", "location_id", "zone", "trip_count", "avg_fare"))
 
@@ -186,6 +188,7 @@ def answer_requests(requests: DataFrame, lookups: places.PlaceLookups, routes: D
     zone_rows = zone_questions(of_tool(checked, GET_ZONE_METRICS), lookups, zones, rush_summary)
     zone_rows = zone_rows.withColumn("tool", F.lit(GET_ZONE_METRICS)).withColumn(
         "status", F.lit(STATUS_OK))
+    # The headline is a global aggregate: exactly one row.
     stats = F.broadcast(headline.withColumn("_tool", F.lit(GET_WEATHER_IMPACT_STATS)))
     stats_rows = of_tool(checked, GET_WEATHER_IMPACT_STATS).join(
         stats, F.col("tool") == F.col("_tool"), "left").drop("_tool")

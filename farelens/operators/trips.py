@@ -84,11 +84,12 @@ def with_fare_deviation(enriched: DataFrame) -> DataFrame:
     Rather than a window partitioned by borough, which would send every trip
     of a borough through one task, the means are computed with a partial
     aggregation and joined back. There are at most as many groups as
-    boroughs in the zone lookup plus one for NULL, so the means are
-    broadcast. The join is null-safe so trips without a borough get the
-    NULL group's mean.
+    boroughs in the zone lookup plus one for NULL; the means are stored
+    once and broadcast after a size check. The join is null-safe so trips
+    without a borough get the NULL group's mean.
     """
-    means = F.broadcast(borough_means(enriched).withColumnRenamed("pu_borough", "_b"))
+    means = bounded_broadcast(borough_means(enriched).withColumnRenamed("pu_borough", "_b"),
+                              ZONE_BROADCAST_ROWS, materialize=True)
     joined = enriched.join(means, F.col("pu_borough").eqNullSafe(F.col("_b")), "left")
     return (joined.drop("_b")
             .withColumn("fare_deviation", F.col("total_amount") - F.col("borough_avg_fare")))
