@@ -220,3 +220,16 @@ def trip_duration_by_borough(timed: DataFrame) -> DataFrame:
                  F.count_if(seconds < 0).alias("negative_duration_trips"),
                  F.avg(minutes).alias("avg_duration_min"),
                  F.max(minutes).alias("max_duration_min")))
+
+
+def busiest_routes(valid: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` directed zone pairs with the most valid trips, with their
+    mean fare and distance; ties go to the lower pickup, then drop-off ID.
+
+    The route counts come from a partial aggregation, and the ordered limit
+    keeps only ``top`` rows per task before merging, so no task or the
+    driver ever holds more than ``top`` rows per partition.
+    """
+    routes = route_fare_summary(valid)
+    return routes.orderBy(F.col("trips").desc(), F.col("pu_location_id"),
+                          F.col("do_location_id")).limit(top)

@@ -115,6 +115,11 @@ def route_fare_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.route_fare_summary(trips.valid_trips(inputs.trip_records(spark, data_dir)))
 
 
+def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty directed routes with the most valid trips."""
+    return reports.busiest_routes(trips.valid_trips(inputs.trip_records(spark, data_dir)))
+
+
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip flows between pickup and drop-off boroughs."""
     valid = trips.valid_trips(inputs.trip_records(spark, data_dir))
@@ -245,6 +250,14 @@ SELECT pu_location_id, do_location_id, count(*) AS trips,
 FROM valid WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
 GROUP BY pu_location_id, do_location_id"""
 
+BUSIEST_ROUTES_SQL = "WITH " + VALID_TRIPS_CTE + """
+SELECT pu_location_id, do_location_id, count(*) AS trips,
+       avg(trip_distance) AS avg_distance, avg(total_amount) AS avg_fare
+FROM valid WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
+GROUP BY pu_location_id, do_location_id
+ORDER BY trips DESC, pu_location_id, do_location_id
+LIMIT 20"""
+
 BOROUGH_FLOW_MATRIX_SQL = "WITH " + VALID_TRIPS_CTE + """
 SELECT pu_borough, do_borough, count(*) AS trips, avg(total_amount) AS avg_fare,
        avg(trip_distance) AS avg_distance

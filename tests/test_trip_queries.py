@@ -21,6 +21,7 @@ CASES = [
     ("fare_volatility_by_borough", q.FARE_VOLATILITY_BY_BOROUGH_SQL),
     ("route_fare_summary", q.ROUTE_FARE_SUMMARY_SQL),
     ("borough_flow_matrix", q.BOROUGH_FLOW_MATRIX_SQL),
+    ("busiest_routes", q.BUSIEST_ROUTES_SQL),
     ("hourly_demand_profile", q.HOURLY_DEMAND_PROFILE_SQL),
     ("late_trip_report", q.LATE_TRIP_REPORT_SQL),
     ("monthly_borough_summary", q.MONTHLY_BOROUGH_SUMMARY_SQL),
