@@ -162,16 +162,17 @@ def cross_validated_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- route models
 
 
+_BINS: dict[tuple[str, str, str], int] = {}
+
+
 def _route_bins(spark: SparkSession, data_dir: str) -> int:
+    """Bins for the route models, counted once per session and data folder."""
     key = (spark.sparkContext.applicationId, data_dir, "route_bins")
     if key not in _BINS:
         _BINS[key] = models.distinct_id_bins(trip_sample(spark, data_dir))
     return _BINS[key]
 
 
-_BINS: dict[tuple[str, str, str], int] = {}
-
-
 def route_forest_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The route forest with rain, fitted on the half sample."""
     return fitted(spark, data_dir, "route_forest", lambda: models.fit(

@@ -4,7 +4,6 @@ route distances, zone questions and request validation."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelens.operators import places, quotes, reports
 from farelens.queries import inputs

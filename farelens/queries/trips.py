@@ -9,7 +9,6 @@ both and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelens.operators import places, reports, trips
 from farelens.queries import inputs
