@@ -134,3 +134,58 @@ def test_substring_lookup_is_bounded_by_zone_names(spark, sf_dir):
     n = places.substring_lookup(zones).count()
     longest = zones.agg(F.max(F.length("zone"))).collect()[0][0]
     assert n <= zones.count() * longest * (longest + 1) // 2
+
+
+def _brute_force_resolve(text, zones, aliases):
+    """Plain-Python resolution: exact name, then substring, then zone 1."""
+    if text is None:
+        return 1, "fallback"
+    key = text.strip(" \t\n\r\f\v").lower()
+    alias_map = {}
+    for alias, target in aliases:
+        alias_map.setdefault(alias.strip(" \t\n\r\f\v").lower(), []).append(target.lower())
+    if key in alias_map:
+        key = min(alias_map[key])
+    if key == "":
+        return 1, "fallback"
+    named = [(zid, name.lower()) for zid, name in zones if name is not None]
+    exact = [zid for zid, name in named if name == key]
+    if exact:
+        return min(exact), "exact"
+    contains = [zid for zid, name in named if key in name]
+    if contains:
+        return min(contains), "contains"
+    return 1, "fallback"
+
+
+def test_resolution_matches_brute_force(spark, sf_dir):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from farelens.queries import inputs
+
+    zones_df = inputs.taxi_zones(spark, sf_dir)
+    aliases_df = inputs.zone_aliases(spark, sf_dir)
+    zones = [(r["location_id"], r["zone"]) for r in zones_df.collect()]
+    aliases = [(r["alias"], r["target"]) for r in aliases_df.collect()]
+    names = [n for _, n in zones if n]
+    lookups = places.PlaceLookups.build(zones_df, aliases_df)
+
+    # Place texts made up for this test from zone-name fragments, nicknames
+    # and junk, in random case and with random padding.
+    fragment = st.builds(lambda n, i, j: n[min(i, j):max(i, j) + 1],
+                         st.sampled_from(names), st.integers(0, 30), st.integers(0, 30))
+    base = st.one_of(st.sampled_from(names), fragment, st.sampled_from([a for a, _ in aliases]),
+                     st.text(max_size=6), st.just(""))
+    texts = st.builds(lambda t, up, pad: (pad + (t.upper() if up else t) + pad),
+                      base, st.booleans(), st.sampled_from(["", " ", "\t", "\n "]))
+
+    @settings(max_examples=6, deadline=None)
+    @given(st.lists(texts, min_size=40, max_size=120))
+    def check(sample):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(sample)], "i int, place_text string")
+        got = {r["i"]: (r["location_id"], r["match_kind"])
+               for r in places.resolve_places(df, "place_text", lookups).collect()}
+        for i, text in enumerate(sample):
+            assert got[i] == _brute_force_resolve(text, zones, aliases), text
+
+    check()

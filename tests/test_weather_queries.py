@@ -94,3 +94,18 @@ def test_station_mean_at_the_rain_threshold_is_exact(spark):
         C.rain_condition(F.col("prcp"))).collect()[0][0]
     assert label == "Clear"
     assert day["tavg"] == 10.0
+
+
+def test_headline_without_trips(spark):
+    empty = spark.createDataFrame([], "trip_id long, trip_distance double, prcp double, tavg double")
+    assert [tuple(r) for r in reports.weather_headline(empty).collect()] == [(None, None)]
+
+
+def test_headline_lowest_band_wins_a_tie(spark):
+    # Trips made up for this test: two bands with two trips each.
+    df = spark.createDataFrame(
+        [(1, 2.0, 0.5, 15.0), (2, 4.0, 0.0, 12.0), (3, 1.0, 0.0, -12.0), (4, 3.0, 0.0, -15.0)],
+        "trip_id long, trip_distance double, prcp double, tavg double")
+    row = reports.weather_headline(df).collect()[0]
+    assert row["peak_temp_bin"] == -10
+    assert row["rain_distance_change_pct"] == pytest.approx(100 * (2.0 - 8.0 / 3) / (8.0 / 3))
