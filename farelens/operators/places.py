@@ -24,6 +24,7 @@ from farelens.session import bounded_broadcast
 EXACT = "exact"
 CONTAINS = "contains"
 FALLBACK = "fallback"
+UNRESOLVED = "unresolved"
 
 DEFAULT_FALLBACK_ID = 1
 DEFAULT_DISTANCE = 5.0
@@ -108,14 +109,17 @@ class PlaceLookups:
 
 
 def resolve_places(df: DataFrame, text_col: str, lookups: PlaceLookups,
-                   prefix: str = "", fallback_id: int = DEFAULT_FALLBACK_ID) -> DataFrame:
+                   prefix: str = "", fallback_id: int | None = DEFAULT_FALLBACK_ID) -> DataFrame:
     """Resolve ``text_col`` to a zone ID by exact name, then substring.
 
     Adds ``{prefix}resolved_key``, ``{prefix}location_id`` and
     ``{prefix}match_kind``. The exact match is the lowest ID whose
     lower-cased name equals the key; failing that, the lowest ID whose name
     contains it; failing that, or for an empty or NULL key,
-    ``fallback_id``. There is no edit-distance matching.
+    ``fallback_id`` with match kind 'fallback'. With ``fallback_id=None``
+    such places get a NULL ID and match kind 'unresolved', so callers can
+    reject them instead of quoting zone 1. There is no edit-distance
+    matching.
     """
     keyed = substitute_aliases(df, text_col, lookups.aliases).drop("search_key", "alias_used")
     exact, contains = lookups.exact, lookups.contains
@@ -129,7 +133,7 @@ def resolve_places(df: DataFrame, text_col: str, lookups: PlaceLookups,
                    .otherwise(F.lit(fallback_id)))
     match_kind = (F.when(usable & F.col("exact_id").isNotNull(), F.lit(EXACT))
                   .when(usable & F.col("contains_id").isNotNull(), F.lit(CONTAINS))
-                  .otherwise(F.lit(FALLBACK)))
+                  .otherwise(F.lit(FALLBACK if fallback_id is not None else UNRESOLVED)))
     return (joined
             .withColumn(f"{prefix}location_id", location_id.cast("int"))
             .withColumn(f"{prefix}match_kind", match_kind)

@@ -33,6 +33,7 @@ DISTANCE_TOOLS = (PREDICT_FARE_BASIC, PREDICT_FARE_WEATHER)
 STATUS_OK = "ok"
 STATUS_UNKNOWN_TOOL = "unknown_tool"
 STATUS_BAD_HOUR = "bad_hour"
+STATUS_UNKNOWN_PLACE = "unknown_place"
 
 # Scenario constants of the quote service: every quote is priced for a
 # Tuesday (day_of_week 3); basic quotes at 14:00, the rain premium at 17:00,
@@ -44,19 +45,22 @@ PREMIUM_HOUR = 17
 SWEEP_HOURS = (9, 14, 19)
 
 
-def request_status(requests: DataFrame) -> DataFrame:
+def request_status(requests: DataFrame, unresolved_cols: tuple[str, ...] = ()) -> DataFrame:
     """Add ``status``: unknown tool, out-of-range hour, or ok.
 
-    A missing hour defaults to 14 and an unresolvable place falls back to
-    zone 1, so neither is an error.
+    A missing hour defaults to 14 and, by default, an unresolvable place
+    falls back to zone 1, so neither is an error. When places were resolved
+    without a fallback, pass their ID columns as ``unresolved_cols``: a
+    request with a NULL among them gets 'unknown_place'.
     """
     tool = F.col("tool")
     hour = F.col("hour")
     status = (F.when(~F.coalesce(tool.isin(*TOOLS), F.lit(False)), F.lit(STATUS_UNKNOWN_TOOL))
               .when((tool == PREDICT_FARE_WEATHER) & hour.isNotNull()
-                    & ((hour < 0) | (hour > 23)), F.lit(STATUS_BAD_HOUR))
-              .otherwise(F.lit(STATUS_OK)))
-    return requests.withColumn("status", status)
+                    & ((hour < 0) | (hour > 23)), F.lit(STATUS_BAD_HOUR)))
+    for name in unresolved_cols:
+        status = status.when(F.col(name).isNull(), F.lit(STATUS_UNKNOWN_PLACE))
+    return requests.withColumn("status", status.otherwise(F.lit(STATUS_OK)))
 
 
 def status_summary(requests: DataFrame) -> DataFrame:

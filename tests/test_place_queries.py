@@ -189,3 +189,18 @@ def test_resolution_matches_brute_force(spark, sf_dir):
             assert got[i] == _brute_force_resolve(text, zones, aliases), text
 
     check()
+
+
+def test_strict_resolution_rejects_unknown_places(spark, zones, aliases):
+    # Requests made up for this test.
+    df = spark.createDataFrame([(1, "predict_fare_basic", None, "widget"),
+                                (2, "predict_fare_basic", None, "nowhere"),
+                                (3, "predict_fare_basic", None, "  ")],
+                               "request_id long, tool string, hour int, origin string")
+    lookups = places.PlaceLookups.build(zones, aliases)
+    resolved = places.resolve_places(df, "origin", lookups, prefix="pu_", fallback_id=None)
+    checked = quotes.request_status(resolved, unresolved_cols=("pu_location_id",))
+    got = {r["request_id"]: (r["pu_location_id"], r["pu_match_kind"], r["status"])
+           for r in checked.collect()}
+    assert got == {1: (3, "exact", "ok"), 2: (None, "unresolved", "unknown_place"),
+                   3: (None, "unresolved", "unknown_place")}
