@@ -31,11 +31,12 @@ class InputPaths:
     tool_requests: str
 
     @classmethod
-    def from_folder(cls, folder: str) -> "InputPaths":
-        """One ``<table>.parquet`` per table in ``folder``."""
-        return cls(*[tables.table_path(folder, name) for name in
-                     ("trip_records", "taxi_zones", "weather_daily", "zone_aliases",
-                      "tool_requests")])
+    def from_folder(cls, folder: str, fmt: str = "parquet") -> "InputPaths":
+        """One ``<table>.parquet`` (or ``<table>.csv``) per table in ``folder``."""
+        names = ("trip_records", "taxi_zones", "weather_daily", "zone_aliases", "tool_requests")
+        if fmt == "csv":
+            return cls(*[f"{folder.rstrip('/')}/{name}.csv" for name in names])
+        return cls(*[tables.table_path(folder, name) for name in names])
 
 
 @dataclass(frozen=True)
