@@ -260,7 +260,7 @@ def model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("prediction").alias("reloaded_prediction"))
 
 
-# ---------------------------------------------------------- reference SQL
+# ---------------------------------------------------------- equivalent SQL
 
 # The split bucket: the first eight hex digits of md5('42:' || trip_id) as an
 # unsigned number, modulo 100; buckets below 80 train.

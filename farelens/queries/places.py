@@ -71,7 +71,7 @@ def request_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.status_summary(inputs.tool_requests(spark, data_dir))
 
 
-# ---------------------------------------------------------- reference SQL
+# ---------------------------------------------------------- equivalent SQL
 
 # Search keys: lower-cased text without surrounding white space.
 SEARCH_KEYS_CTE = r"""

@@ -159,9 +159,9 @@ def trip_ingest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.ingest_problems(inputs.trip_records(spark, data_dir))
 
 
-# ---------------------------------------------------------- reference SQL
+# ---------------------------------------------------------- equivalent SQL
 
-# Building blocks of the reference SQL, in DuckDB's dialect over the input
+# Building blocks of the equivalent SQL, in DuckDB's dialect over the input
 # tables. Pickup text is read only in the exact 12-hour layout. NaN is
 # tested through its text form: DuckDB can fold isnan() away in a filter
 # over a Parquet scan whose statistics omit NaN.

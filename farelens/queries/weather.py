@@ -74,7 +74,7 @@ def rush_hour_rain_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rush_hour_rain_fares(integrated(spark, data_dir))
 
 
-# ---------------------------------------------------------- reference SQL
+# ---------------------------------------------------------- equivalent SQL
 
 # Station copies are equal, so max() keeps the value. The daily mean is
 # rounded to 12 decimals, which for measured values equals the exact mean

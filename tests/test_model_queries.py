@@ -1,4 +1,4 @@
-"""Model queries: exact ones against reference SQL at sf0.01, fitted ones
+"""Model queries: exact ones against equivalent SQL at sf0.01, fitted ones
 against the laws they must satisfy at sf0.001."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Place resolution and request queries against reference SQL, plus
+"""Place resolution and request queries against equivalent SQL, plus
 edge cases on small literal tables."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Trip queries against their reference SQL at sf0.01."""
+"""Trip queries against their equivalent SQL at sf0.01."""
 
 from __future__ import annotations
 
