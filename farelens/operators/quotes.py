@@ -43,6 +43,9 @@ DEFAULT_HOUR = 14
 BASIC_HOUR = 14
 PREMIUM_HOUR = 17
 SWEEP_HOURS = (9, 14, 19)
+# Precipitation of the rainy and the dry scenario of the rain premium.
+RAIN_PRECIP_SCENARIO = 0.5
+DRY_PRECIP_SCENARIO = 0.0
 
 
 def request_status(requests: DataFrame, unresolved_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -212,10 +215,6 @@ def answer_requests(requests: DataFrame, lookups: places.PlaceLookups, routes: D
     return combined.withColumn("reply", reply_text())
 
 
-# Precipitation used for the rainy scenario of the rain premium.
-RAIN_PRECIP_SCENARIO = 0.5
-
-
 def reply_text() -> F.Column:
     """A one-line answer per tool, for display next to the typed columns."""
     tool = F.col("tool")

@@ -46,10 +46,12 @@ def rain_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = _route_requests(spark, data_dir, quotes.COMPARE_MODELS)
     clear = quotes.predict(boosted, quotes.route_features(resolved, quotes.PREMIUM_HOUR),
                            "clear_fare")
-    rain = quotes.predict(forest, quotes.route_features(clear, quotes.PREMIUM_HOUR, 0.5),
-                          "rain_fare")
-    dry = quotes.predict(forest, quotes.route_features(rain, quotes.PREMIUM_HOUR, 0.0),
-                         "dry_fare")
+    rain = quotes.predict(
+        forest, quotes.route_features(clear, quotes.PREMIUM_HOUR, quotes.RAIN_PRECIP_SCENARIO),
+        "rain_fare")
+    dry = quotes.predict(
+        forest, quotes.route_features(rain, quotes.PREMIUM_HOUR, quotes.DRY_PRECIP_SCENARIO),
+        "dry_fare")
     return dry.select(
         "request_id", "pu_location_id", "do_location_id", "trip_distance", "clear_fare",
         "rain_fare", (F.col("rain_fare") - F.col("clear_fare")).alias("impact"),
