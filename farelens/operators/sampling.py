@@ -53,3 +53,15 @@ def held_back(df: DataFrame, fraction: float = 0.5, key: str = "trip_id") -> Dat
 def with_fold(df: DataFrame, folds: int = 2, key: str = "trip_id") -> DataFrame:
     """Add ``fold`` in 0 .. folds-1; copies of a key share a fold."""
     return df.withColumn("fold", C.hash_bucket(F.col(key), FOLD_SALT, folds).cast("int"))
+
+
+def split_without_key(df: DataFrame, train_fraction: float = TRAIN_PERCENT / 100,
+                      seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """(train, test) for a table with no key to hash.
+
+    ``randomSplit`` draws per row within each partition, so unlike
+    :func:`with_split` the result depends on how the rows are partitioned;
+    use it only when the rows carry no key.
+    """
+    train, test = df.randomSplit([train_fraction, 1 - train_fraction], seed=seed)
+    return train, test

@@ -156,3 +156,10 @@ def test_model_reload_is_bit_identical(spark, small_dir):
 def test_small_scale_sql_too(spark, small_dir):
     con = duck_for(small_dir)
     assert_same_rows(q.zone_index(spark, small_dir), con, q.ZONE_INDEX_SQL)
+
+
+def test_split_without_key_covers_every_row_once(spark, small_dir):
+    rows = q.training_rows_baseline(spark, small_dir).drop("trip_id")
+    train, test = sampling.split_without_key(rows)
+    assert train.count() + test.count() == rows.count()
+    assert train.intersectAll(test).count() == 0 or rows.distinct().count() < rows.count()

@@ -109,3 +109,10 @@ def test_headline_lowest_band_wins_a_tie(spark):
     row = reports.weather_headline(df).collect()[0]
     assert row["peak_temp_bin"] == -10
     assert row["rain_distance_change_pct"] == pytest.approx(100 * (2.0 - 8.0 / 3) / (8.0 / 3))
+
+
+def test_missing_measures_can_stay_missing(spark):
+    # Station rows made up for this test: no station reports a temperature.
+    rows = [("A", "a", "2023-04-01", None, 0.3, None, None, None, None, None)]
+    day = weather.daily_weather(_weather_rows(spark, rows), fill_missing=False).collect()[0]
+    assert (day["tavg"], day["prcp"], day["snow"]) == (None, 0.3, None)
