@@ -160,6 +160,11 @@ def test_small_scale_sql_too(spark, small_dir):
 
 def test_split_without_key_covers_every_row_once(spark, small_dir):
     rows = q.training_rows_baseline(spark, small_dir).drop("trip_id")
-    train, test = sampling.split_without_key(rows)
-    assert train.count() + test.count() == rows.count()
-    assert train.intersectAll(test).count() == 0 or rows.distinct().count() < rows.count()
+    # Row ids only tell rows apart inside this test; caching keeps them fixed.
+    tagged = rows.withColumn("row", F.monotonically_increasing_id()).cache()
+    train, test = sampling.split_without_key(tagged)
+    train_ids = {r[0] for r in train.select("row").collect()}
+    test_ids = {r[0] for r in test.select("row").collect()}
+    assert not train_ids & test_ids
+    assert train_ids | test_ids == {r[0] for r in tagged.select("row").collect()}
+    tagged.unpersist()
