@@ -14,7 +14,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,8 @@ from farelens.llm.components import _stored
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEQUENCE_TOKENS = 2048
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+SPACES = re.compile(r"(?:\A|\s) ")
 
 
 def token_bytes(ranks_file: str):
@@ -42,7 +45,7 @@ def token_bytes(ranks_file: str):
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> bytes:
-        return np.array(encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        return array("I", encoding.encode_ordinary(text)).tobytes()
 
     class Cache(dict):
         def __missing__(self, piece: str) -> bytes:
@@ -52,9 +55,9 @@ def token_bytes(ranks_file: str):
     cache = Cache()
 
     def run(text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if "" in rest or (rest and (not first or any(p[-1].isspace() for p in (first, *rest[:-1])))):
+        if SPACES.search(text):
             return encode(text)
+        first, *rest = text.split(" ")
         if len(cache) > CACHED_WORDS:
             cache.clear()
         return encode(first) + b"".join(map(cache.__getitem__, rest))

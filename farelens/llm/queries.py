@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.llm import html, minhash, packing, pii, toxicity
+from farelens.llm import html, minhash, packing, pii, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of 2048 tokens."""
     return packing.packed_documents(_table(spark, data_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings whose cosine is at least 0.9."""
+    return vectors.near_vectors(_table(spark, data_dir, "embeddings"))
