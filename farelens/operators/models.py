@@ -11,7 +11,6 @@ every run, whatever the input's file layout.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -185,7 +184,7 @@ def fit_and_evaluate(name: str, pipeline: Pipeline, train: DataFrame,
         model = fit(pipeline, train)
         return model, evaluate(name, model, test)
     except Exception as exc:  # report the reason and keep comparing
-        return None, Evaluation(name, None, None, None, f"{type(exc).__name__}: {exc}"[:2000])
+        return None, Evaluation(name, None, None, None, f"{type(exc).__name__}: {exc}")
 
 
 def cross_validate(name: str, pipeline: Pipeline, train: DataFrame,
@@ -213,7 +212,3 @@ def distinct_id_bins(rows: DataFrame, id_cols=("pu_location_id", "do_location_id
     row = rows.agg(*[F.countDistinct(c).alias(c) for c in id_cols]).collect()[0]
     most = max(int(row[c] or 0) for c in id_cols)
     return max(floor, most + 1)
-
-
-def finite(value: float | None) -> bool:
-    return value is not None and math.isfinite(value)

@@ -215,37 +215,41 @@ def answer_requests(requests: DataFrame, lookups: places.PlaceLookups, routes: D
     return combined.withColumn("reply", reply_text())
 
 
+# The dollar amounts that an answer states, with what each is called.
+REPLY_AMOUNTS = {
+    PREDICT_FARE_BASIC: {"fare": "expected fare"},
+    PREDICT_FARE_WEATHER: {"fare": "expected fare in this weather"},
+    COMPARE_MODELS: {"clear_fare": "dry day", "rain_fare": "rainy day", "impact": "difference"},
+    OPTIMIZE_TRAVEL_TIME: {f"fare_{hour}": f"leave at {hour} h" for hour in SWEEP_HOURS},
+    GET_ZONE_METRICS: {"avg_fare": "mean rush-hour fare"},
+}
+
+
+def reply_amounts() -> F.Column:
+    """The dollar amounts of an accepted request's answer, without NULLs."""
+    amounts = F.array().cast("array<double>")
+    for tool, names in REPLY_AMOUNTS.items():
+        amounts = F.when((F.col("tool") == tool) & (F.col("status") == STATUS_OK),
+                         F.array(*names)).otherwise(amounts)
+    return F.array_compact(amounts)
+
+
 def reply_text() -> F.Column:
-    """A one-line answer per tool, for display next to the typed columns."""
-    tool = F.col("tool")
+    """One line per request: what it asked for, then each amount by name."""
+
+    def priced(name: str, label: str) -> F.Column:
+        sign = F.when(F.col(name) < 0, "-").otherwise("")
+        return F.concat(F.lit(f"{label} "), sign, F.lit("$"), F.format_string("%.2f", F.abs(name)))
 
-    def money(name: str) -> F.Column:
-        return F.format_number(F.col(name), 2)
-
-    return (
-        F.when(F.col("status") == STATUS_UNKNOWN_TOOL, F.lit("Tool not found"))
-        .when(F.col("status") == STATUS_BAD_HOUR, F.lit("Error: hour must be between 0 and 23"))
-        .when(tool == PREDICT_FARE_BASIC,
-              F.concat(F.lit("Estimate: $"), money("fare"), F.lit(" ("),
-                       F.format_number(F.col("trip_distance"), 1), F.lit(" miles)")))
-        .when(tool == PREDICT_FARE_WEATHER,
-              F.concat(F.lit("Weather adjusted fare: $"), money("fare")))
-        .when(tool == COMPARE_MODELS,
-              F.concat(F.lit("Clear: $"), money("clear_fare"), F.lit(" | Rain: $"),
-                       money("rain_fare"), F.lit(" | Impact: $"), money("impact")))
-        .when(tool == OPTIMIZE_TRAVEL_TIME,
-              F.concat(F.lit("9:00 -> $"), money("fare_9"), F.lit(" | 14:00 -> $"),
-                       money("fare_14"), F.lit(" | 19:00 -> $"), money("fare_19"),
-                       F.lit(" | cheapest "), F.col("cheapest_hour").cast("string"), F.lit(":00")))
-        .when(tool == GET_ZONE_METRICS,
-              F.when(F.col("trip_count").isNull(),
-                     F.concat(F.lit("No data for "), F.coalesce(F.col("zone"), F.lit("?")),
-                              F.lit(" (ID: "), F.col("location_id").cast("string"), F.lit(")")))
-              .otherwise(F.concat(F.col("zone"), F.lit(": "), F.col("trip_count").cast("string"),
-                                  F.lit(" rush-hour trips, average fare $"), money("avg_fare"))))
-        .when(tool == GET_WEATHER_IMPACT_STATS,
-              F.concat(F.lit("Rain changes trip distance by "),
-                       F.coalesce(F.format_number(F.col("rain_distance_change_pct"), 1), F.lit("?")),
-                       F.lit("%. Demand peaks in the "),
-                       F.coalesce(F.col("peak_temp_bin").cast("string"), F.lit("?")),
-                       F.lit("F band."))))
+    tool = F.col("tool")
+    zone = F.coalesce(F.col("zone"), F.concat(F.lit("zone "), F.col("location_id").cast("string")))
+    text = F.lit("no answer")
+    for name, amounts in REPLY_AMOUNTS.items():
+        text = F.when(tool == name, F.concat_ws("; ", *(priced(c, label) for c, label in amounts.items()))).otherwise(text)
+    text = F.when(tool == GET_ZONE_METRICS, F.when(F.col("trip_count").isNull(), F.concat(zone, F.lit(" has no data"))).otherwise(
+        F.concat_ws("; ", zone, F.concat(F.lit("rush-hour trips "), F.col("trip_count").cast("string")), text))).otherwise(text)
+    stats = [F.concat(F.lit(label), F.coalesce(F.col(name).cast("string"), F.lit("unknown"))) for label, name in (
+        ("percent change of trip length in rain: ", "rain_distance_change_pct"), ("busiest temperature band: ", "peak_temp_bin"))]
+    text = F.when(tool == GET_WEATHER_IMPACT_STATS, F.concat_ws("; ", *stats)).otherwise(text)
+    rejected = F.concat(F.lit("rejected, "), F.replace("status", F.lit("_"), F.lit(" ")))
+    return F.regexp_replace(F.when(F.col("status") != STATUS_OK, rejected).otherwise(text), r"\s+", " ")

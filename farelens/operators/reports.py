@@ -7,7 +7,7 @@ every task before the shuffle and never gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions import columns as C
@@ -102,6 +102,36 @@ def late_trip_report(timed: DataFrame) -> DataFrame:
     )
 
 
+def fare_per_mile(valid: DataFrame, most_miles: float = 1000.0) -> DataFrame:
+    """Trips and summed total per summed mile of each directed route.
+
+    Longer distances than ``most_miles`` are meter faults and left out.
+    """
+    usable = valid.where((F.col("trip_distance") <= most_miles) & C.not_nan(F.col("total_amount"))
+                         & F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull())
+    return usable.groupBy("pu_location_id", "do_location_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        (F.sum("total_amount") / F.sum("trip_distance")).alias("fare_per_mile"))
+
+
+def zone_congestion(timed: DataFrame, most_mph: float = 100.0) -> DataFrame:
+    """Speed per pickup zone, time bin and rain, and relative to dry off-peak trips.
+
+    ``timed`` has one row per trip with both wall-clock times, hour and prcp. Trips
+    without a positive duration or faster than ``most_mph`` are left out.
+    """
+    hours = F.timestamp_diff("SECOND", "pickup_ts", "dropoff_ts") / 3600.0
+    moving = (timed.withColumn("_hours", hours)
+              .where((F.col("_hours") > 0) & F.col("pu_location_id").isNotNull()
+                     & (F.col("trip_distance") <= most_mph * F.col("_hours"))))
+    speeds = (moving.withColumns({"time_bin": C.time_bin(F.col("hour")), "condition": C.rain_condition(F.col("prcp"))})
+              .groupBy("pu_location_id", "time_bin", "condition")
+              .agg(F.count(F.lit(1)).alias("trips"), (F.sum("trip_distance") / F.sum("_hours")).alias("speed_mph")))
+    free = F.when((F.col("time_bin") == "Off_Peak") & (F.col("condition") == "Clear"), F.col("speed_mph"))
+    zone = Window.partitionBy("pu_location_id")
+    return speeds.withColumn("relative_speed", F.col("speed_mph") / F.max(free).over(zone))
+
+
 def monthly_borough_summary(enriched: DataFrame) -> DataFrame:
     """Trips and mean fare per pickup month (from the pickup time) and borough."""
     return (enriched.where(F.col("pickup_ts").isNotNull())
@@ -212,7 +242,7 @@ def trip_duration_by_borough(timed: DataFrame) -> DataFrame:
     pickup, a known recording fault; the mean and maximum duration in
     minutes are taken over the other trips.
     """
-    seconds = F.timestamp_diff("SECOND", F.col("pickup_ts"), F.col("dropoff_ts"))
+    seconds = F.timestamp_diff("SECOND", "pickup_ts", "dropoff_ts")
     minutes = F.when(seconds >= 0, seconds / 60.0)
     return (timed.where(F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull())
             .groupBy("pu_borough")

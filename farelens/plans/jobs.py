@@ -74,13 +74,23 @@ def prepare_trips(spark: SparkSession, trips_path: str, zones_path: str,
     enrichment runs once.
     """
     raw = tables.read_trip_records(spark, trips_path)
-    zones = tables.read_taxi_zones(spark, zones_path)
+    return _store_prepared(raw, tables.read_taxi_zones(spark, zones_path), out)
+
+
+def _store_prepared(raw: DataFrame, zones: DataFrame, out: OutputPaths) -> DataFrame:
     sinks.write_table(trips.enriched_trips(raw, zones), out.table("enriched_trips"))
-    stored = tables.read_enriched_trips(spark, out.table("enriched_trips"))
+    stored = tables.read_enriched_trips(raw.sparkSession, out.table("enriched_trips"))
     sinks.write_table(reports.borough_summary(stored), out.table("borough_summary"))
     return stored
 
 
+def prepare_city_files(spark: SparkSession, trips_path: str, zones_path: str,
+                       out: OutputPaths) -> DataFrame:
+    """:func:`prepare_trips` for the files as the city publishes them."""
+    raw = tables.read_city_trips(spark, trips_path)
+    return _store_prepared(raw, tables.read_city_zones(spark, zones_path), out)
+
+
 # --------------------------------------------------------------- weather
 
 
@@ -120,7 +130,7 @@ def baseline_model_comparison(spark: SparkSession, enriched_path: str,
             fold_rows.extend(models.cross_validate(name, pipeline, folds))
         except Exception as exc:  # reported in the result; the other models go on
             results.append(models.Evaluation(name, None, None, None,
-                                             f"{type(exc).__name__}: {exc}"[:2000]))
+                                             f"{type(exc).__name__}: {exc}"))
             continue
         model, evaluation = models.fit_and_evaluate(name, pipeline, train, test)
         if model is not None:

@@ -252,7 +252,7 @@ def model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_path(spark, "models") + "/" + models.WEATHER_FOREST
     sinks.save_model(model, path)
     fresh = spark.newSession()
-    reloaded = sinks.load_model(path)
+    reloaded = sinks.load_model(path, fresh)
     test = _test(_weather_split(fresh, data_dir))
     first = model.transform(test).select(*test.columns, F.col("prediction").alias("_first"))
     both = reloaded.transform(first)

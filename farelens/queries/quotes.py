@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.operators import quotes
+from farelens.operators import quotes, trips
 from farelens.queries import inputs
 from farelens.queries import models as model_queries
 from farelens.queries import places as place_queries
@@ -58,6 +58,18 @@ def rain_premium(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("rain_fare") - F.col("dry_fare")).alias("same_model_impact"))
 
 
+def rainy_route_premium_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean same-model rain premium of all routes with history, per pickup borough."""
+    forest = model_queries.route_forest_model(spark, data_dir)
+    routes = place_queries.routes(spark, data_dir).withColumnRenamed("avg_distance", "trip_distance")
+    fares = routes
+    for name, prcp in (("_rain", quotes.RAIN_PRECIP_SCENARIO), ("_dry", quotes.DRY_PRECIP_SCENARIO)):
+        fares = quotes.predict(forest, quotes.route_features(fares, quotes.PREMIUM_HOUR, prcp), name)
+    zoned = trips.enrich_zones(fares, inputs.taxi_zones(spark, data_dir), ("pu",))
+    return zoned.groupBy("pu_borough").agg(F.count(F.lit(1)).alias("routes"),
+                                           F.avg(F.col("_rain") - F.col("_dry")).alias("mean_premium"))
+
+
 def departure_hour_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry fares at 9, 14 and 19 o'clock per request, cheapest flagged."""
     forest = model_queries.route_forest_model(spark, data_dir)

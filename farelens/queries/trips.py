@@ -119,6 +119,11 @@ def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.busiest_routes(trips.valid_trips(inputs.trip_records(spark, data_dir)))
 
 
+def fare_per_mile_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean charge per metered mile of every directed route."""
+    return reports.fare_per_mile(trips.valid_trips(inputs.trip_records(spark, data_dir)))
+
+
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip flows between pickup and drop-off boroughs."""
     valid = trips.valid_trips(inputs.trip_records(spark, data_dir))

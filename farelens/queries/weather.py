@@ -57,6 +57,12 @@ def weather_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weather_headline(integrated(spark, data_dir))
 
 
+def zone_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast trips from each zone run, by rush hour and rain."""
+    timed = valid_timed_trips(spark, data_dir, zones=False)
+    return reports.zone_congestion(weather.join_daily_weather(timed, daily(spark, data_dir)))
+
+
 def daily_demand_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean fare per day beside the day's weather."""
     return reports.daily_demand_weather(valid_timed_trips(spark, data_dir, zones=False),
