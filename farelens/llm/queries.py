@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelens.llm import html, minhash, packing, pii, toxicity, vectors
+from farelens.llm import html, language, minhash, packing, pieces, pii, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings whose cosine is at least 0.9."""
     return vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two best segmentations of every document into vocabulary pieces."""
+    return pieces.segment_documents(_table(spark, data_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of the training rows."""
+    return language.score_texts(_table(spark, data_dir, "documents"))

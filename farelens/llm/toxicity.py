@@ -27,6 +27,7 @@ from farelens.llm.components import _stored
 LABELLED_ROWS = 20_000
 STEMS = 400
 VOTERS = 40
+CHANCE_STEMS = 5
 STEM_LENGTHS = range(4, 9)
 PATTERNS = {"(shouting)": re.compile(r"[A-ZÀ-Þ]{4}"), "(exclaiming)": re.compile(r"!!")}
 PATTERN_REPEATS = 5
@@ -79,16 +80,24 @@ def _stem_counts(batches):
 def learn_stems(labelled: DataFrame, count: int = STEMS) -> list[tuple[str, int, int]]:
     """Stems that mark toxic documents, strongest first, with their document counts.
 
-    ``labelled`` has text and toxic (0 or 1). A stem needs two toxic documents and
-    must be at least ten times as frequent there as elsewhere.
+    ``labelled`` has text and toxic (0 or 1). A stem must be at least ten times as
+    frequent in toxic documents as elsewhere, by more than chance: very many stems
+    are tried, so the log-likelihood ratio has to exceed what about CHANCE_STEMS of
+    them reach by luck.
+    Copies of a text count once.
     """
+    labelled = labelled.dropDuplicates(["text", "toxic"])
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, other = sizes.get(1, 0) + 1, sizes.get(0, 0) + 1
     counts = labelled.select("text", "toxic").mapInArrow(_stem_counts, "stem string, toxic long, other long")
     # Counts of stems that a task met in no toxic document are missing, which only lowers "other" a little.
     odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("other") + 0.5) / other)
-    best = (counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-            .where("toxic >= 2").withColumn("odds", odds).where(F.col("odds") > math.log(10))
+    summed = _stored(counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+    rows, share = F.col("toxic") + F.col("other"), toxic / (toxic + other)
+    surprise = (F.col("toxic") * F.log(F.col("toxic") / (rows * share))
+                + F.when(F.col("other") > 0, F.col("other") * F.log(F.col("other") / (rows * (1 - share)))).otherwise(0.0))
+    best = (summed.withColumn("odds", odds)
+            .where((F.col("odds") > math.log(10)) & (surprise > math.log(summed.count() / CHANCE_STEMS + 1)))
             .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "stem").limit(count))
     return [(r["stem"], r["toxic"], r["other"]) for r in best.collect()]
 
