@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.operators.features import LABEL
+from farelens.session import stored
 
 SEED = 42
 
@@ -187,22 +188,45 @@ def fit_and_evaluate(name: str, pipeline: Pipeline, train: DataFrame,
         return None, Evaluation(name, None, None, None, f"{type(exc).__name__}: {exc}")
 
 
-def cross_validate(name: str, pipeline: Pipeline, train: DataFrame,
-                   folds: int = 2) -> list[tuple[str, int, int, int, float]]:
-    """Fit on all folds but one and score the held-out fold, for each fold.
+@dataclass
+class Fold:
+    """One fold of a cross-validation, prepared once for every estimator."""
+
+    number: int
+    n_fit: int
+    fit_rows: DataFrame
+    eval_rows: DataFrame
+
 
-    ``train`` carries a ``fold`` column. Returns (model, fold, n_fit,
-    n_eval, rmse) per fold, where n_eval counts held-out rows whose zone
-    was seen in the fitting rows.
+def validation_folds(features: Pipeline, train: DataFrame, folds: int = 2) -> list[Fold]:
+    """Fit the feature stages on all folds but one, for each fold.
+
+    ``train`` carries a ``fold`` column and should be stored, as every fold reads it
+    twice. The rows to fit on are weighted by their copies and stored too, so
+    each estimator only repeats its own passes.
+    """
+    prepared = []
+    for number in range(folds):
+        rest = train.where(F.col("fold") != number)
+        fitted = features.fit(rest)
+        weighted = stored(stable_layout(collapse_copies(rest)))
+        prepared.append(Fold(number, rest.count(), fitted.transform(weighted),
+                             fitted.transform(train.where(F.col("fold") == number))))
+    return prepared
+
+
+def cross_validate(name: str, estimator: Estimator,
+                   folds: list[Fold]) -> list[tuple[str, int, int, int, float]]:
+    """Fit ``estimator`` for each fold and score the held-out rows.
+
+    Returns (model, fold, n_fit, n_eval, rmse) per fold, where n_eval counts
+    held-out rows whose zone was seen in the fitting rows.
     """
     results = []
-    for fold in range(folds):
-        fit_rows = train.where(F.col("fold") != fold)
-        eval_rows = train.where(F.col("fold") == fold)
-        model = fit(pipeline, fit_rows)
-        n_fit = fit_rows.count()
-        metrics = regression_metrics(model.transform(eval_rows)).collect()[0]
-        results.append((name, fold, n_fit, metrics["n_scored"], metrics["rmse"]))
+    for fold in folds:
+        model = estimator.copy().setWeightCol("copies").fit(fold.fit_rows)
+        metrics = regression_metrics(model.transform(fold.eval_rows)).collect()[0]
+        results.append((name, fold.number, fold.n_fit, metrics["n_scored"], metrics["rmse"]))
     return results
 
 

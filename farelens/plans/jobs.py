@@ -12,11 +12,13 @@ report.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.operators import features, models, places, quotes, reports, sampling, trips, weather
+from farelens.session import stored
 from farelens.sources import sinks, tables
 
 
@@ -119,15 +121,21 @@ def baseline_model_comparison(spark: SparkSession, enriched_path: str,
     a model that fails to store raises.
     """
     enriched = tables.read_enriched_trips(spark, enriched_path)
-    rows = sampling.with_split(features.baseline_rows(enriched))
+    rows = stored(sampling.with_split(features.baseline_rows(enriched)))
     train = rows.where(F.col("split") == sampling.TRAIN)
     test = rows.where(F.col("split") == sampling.TEST)
-    folds = sampling.with_fold(train)
+
+    @cache
+    def folds() -> list[models.Fold]:
+        """Built once for all models, within the reach of their error report."""
+        return models.validation_folds(models.zone_feature_pipeline(features.BASELINE_NUMERIC),
+                                       sampling.with_fold(train))
+
     results, fold_rows = [], []
     for name, estimator in models.baseline_estimators().items():
         pipeline = models.zone_feature_pipeline(features.BASELINE_NUMERIC, estimator)
         try:
-            fold_rows.extend(models.cross_validate(name, pipeline, folds))
+            fold_rows.extend(models.cross_validate(name, estimator, folds()))
         except Exception as exc:  # reported in the result; the other models go on
             results.append(models.Evaluation(name, None, None, None,
                                              f"{type(exc).__name__}: {exc}"))

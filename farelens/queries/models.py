@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farelens.operators import features, models, sampling
 from farelens.queries import weather as weather_queries
-from farelens.session import new_run_path
+from farelens.session import new_run_path, stored
 from farelens.sources import sinks
 
 _FITTED: dict[tuple[str, str, str], PipelineModel] = {}
@@ -46,7 +46,7 @@ def training_rows_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integrated trips prepared for the two route models."""
-    return features.route_rows(weather_queries.integrated(spark, data_dir))
+    return features.route_rows(weather_queries.trips_with_weather(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,11 +150,11 @@ def boosted_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-fold cross-validated error of each trip-only model on train rows."""
-    train = sampling.with_fold(_train(_baseline_split(spark, data_dir)))
+    train = stored(sampling.with_fold(_train(_baseline_split(spark, data_dir))))
+    folds = models.validation_folds(models.zone_feature_pipeline(features.BASELINE_NUMERIC), train)
     out = []
     for name, estimator in models.baseline_estimators().items():
-        pipeline = models.zone_feature_pipeline(features.BASELINE_NUMERIC, estimator)
-        out.extend(models.cross_validate(name, pipeline, train))
+        out.extend(models.cross_validate(name, estimator, folds))
     return spark.createDataFrame(
         out, "model string, fold int, n_fit bigint, n_eval bigint, rmse double")
 

@@ -17,7 +17,7 @@ def lookups(spark: SparkSession, data_dir: str) -> places.PlaceLookups:
 
 
 def routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return places.route_distances(weather_queries.integrated(spark, data_dir))
+    return places.route_distances(weather_queries.trips_with_weather(spark, data_dir))
 
 
 def alias_substitution(spark: SparkSession, data_dir: str) -> DataFrame:

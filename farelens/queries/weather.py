@@ -27,6 +27,12 @@ def integrated(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.integrated_trips(valid_timed_trips(spark, data_dir), daily(spark, data_dir))
 
 
+def trips_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips joined to their day's weather, for reports that name no zones."""
+    return weather.join_daily_weather(valid_timed_trips(spark, data_dir, zones=False),
+                                      daily(spark, data_dir))
+
+
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station weather reduced to one row per day."""
     return daily(spark, data_dir)
@@ -39,28 +45,27 @@ def integrated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean distance and mean fare on rainy and clear days."""
-    return reports.rain_impact(integrated(spark, data_dir))
+    return reports.rain_impact(trips_with_weather(spark, data_dir))
 
 
 def temperature_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean fare per ten-degree temperature band."""
-    return reports.temperature_demand(integrated(spark, data_dir))
+    return reports.temperature_demand(trips_with_weather(spark, data_dir))
 
 
 def snow_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fare and trip count on snowy days."""
-    return reports.snow_impact(integrated(spark, data_dir))
+    return reports.snow_impact(trips_with_weather(spark, data_dir))
 
 
 def weather_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain's effect on trip distance and the busiest temperature band."""
-    return reports.weather_headline(integrated(spark, data_dir))
+    return reports.weather_headline(trips_with_weather(spark, data_dir))
 
 
 def zone_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast trips from each zone run, by rush hour and rain."""
-    timed = valid_timed_trips(spark, data_dir, zones=False)
-    return reports.zone_congestion(weather.join_daily_weather(timed, daily(spark, data_dir)))
+    return reports.zone_congestion(trips_with_weather(spark, data_dir))
 
 
 def daily_demand_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +82,7 @@ def temperature_demand_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rush_hour_rain_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean fare per rush-hour bin and rain condition."""
-    return reports.rush_hour_rain_fares(integrated(spark, data_dir))
+    return reports.rush_hour_rain_fares(trips_with_weather(spark, data_dir))
 
 
 # ---------------------------------------------------------- equivalent SQL

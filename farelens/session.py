@@ -67,6 +67,12 @@ def new_run_path(spark: SparkSession, kind: str) -> str:
     return work_path(spark, kind, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared work folder and read from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int, materialize: bool = False) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
@@ -80,14 +86,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int, materialize: bool = False) -
     partitions.
     """
     if materialize:
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
+        df = stored(df)
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 
 
 __all__ = [
     "build_session", "checkpoint_root", "work_path", "new_run_path",
-    "bounded_broadcast",
+    "stored", "bounded_broadcast",
     "DEFAULT_CONF",
 ]

@@ -41,6 +41,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf_dir):
            "total_amount:double>" in scan
 
 
+@pytest.mark.parametrize("report", [wq.rain_impact, wq.temperature_demand, wq.snow_impact,
+                                    wq.rush_hour_rain_fares, pq.route_distances])
+def test_weather_reports_do_not_read_zones(spark, sf_dir, report):
+    plan = _plan(report(spark, sf_dir))
+    assert "trip_records" in plan and "taxi_zones" not in plan
+
+
 def test_borough_mean_is_not_a_window(spark, sf_dir):
     plan = _plan(tq.fare_deviation(spark, sf_dir))
     assert "Window" not in plan

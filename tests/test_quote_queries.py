@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.feature import SQLTransformer
 
 from farelens.queries import places as pq
 from farelens.queries import quotes as q
@@ -90,6 +91,49 @@ def test_cheapest_departure_by_route(spark, small_dir):
         assert (r["cheapest_hour"], r["cheapest_fare"]) == (best, fares[best])
 
 
+@pytest.fixture
+def telling_models(monkeypatch):
+    """Route models whose fare spells out the scenario: rain, weekday and hour.
+
+    A fare of 5317 means half an inch of rain on day 3 (Tuesday) at 17:00; the
+    model without weather adds 100,000.
+    """
+    rainy = SQLTransformer(statement="SELECT *, 0 AS features, prcp * 10000 + day_of_week * 100 + hour "
+                                     "AS prediction FROM __THIS__")
+    plain = SQLTransformer(statement="SELECT *, 0 AS features, 100000D + day_of_week * 100 + hour "
+                                     "AS prediction FROM __THIS__")
+    monkeypatch.setattr(q.model_queries, "route_forest_model", lambda *_: rainy)
+    monkeypatch.setattr(q.model_queries, "route_boosted_model", lambda *_: plain)
+    monkeypatch.setattr(q.model_queries, "route_models", lambda *_: (rainy, plain))
+
+
+def test_basic_quote_is_for_tuesday_afternoon(spark, small_dir, telling_models):
+    assert {r["fare"] for r in q.quote_basic(spark, small_dir).collect()} == {100314.0}
+
+
+def test_weather_quote_is_for_tuesday_at_the_requested_hour(spark, small_dir, telling_models):
+    asked = duck_for(small_dir).sql(
+        "SELECT request_id, hour, weather FROM tool_requests WHERE tool = 'predict_fare_weather'").fetchall()
+    fares = {r["request_id"]: r["fare"] for r in q.quote_weather(spark, small_dir).collect()}
+    assert len(fares) == len(asked)
+    for request, hour, weather in asked:
+        hour = 14 if hour is None else hour
+        rain = 5000.0 if "rain" in (weather or "").lower() else 0.0
+        want = rain + 300 + hour if 0 <= hour <= 23 else None
+        assert fares[request] == want, (request, hour, weather)
+
+
+def test_rain_premium_is_for_tuesday_at_five(spark, small_dir, telling_models):
+    rows = q.rain_premium(spark, small_dir).collect()
+    assert {(r["clear_fare"], r["rain_fare"], r["same_model_impact"]) for r in rows} == {(100317.0, 5317.0, 5000.0)}
+
+
+def test_departures_are_dry_tuesdays(spark, small_dir, telling_models):
+    rows = q.departure_hour_sweep(spark, small_dir).collect()
+    assert {(r["hour"], r["fare"], r["is_cheapest"]) for r in rows} == {
+        (9, 309.0, True), (14, 314.0, False), (19, 319.0, False)}
+
+
 def test_equal_fares_pick_earliest_hour(spark):
     from farelens.operators import quotes
     # Fares made up for this test.
