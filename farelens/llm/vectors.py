@@ -52,6 +52,31 @@ def _directions(count: int, size: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((size, count))
 
 
+def _earlier_cells(cells, cell: int) -> np.ndarray:
+    """Bits per row for the cells before ``cell`` that it is in."""
+    owner = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
+    flat = np.concatenate(cells.to_numpy())
+    before = flat < cell
+    names, place = np.unique(flat[before], return_inverse=True)
+    member = np.zeros((len(cells), len(names)), dtype=bool)
+    member[owner[before], place] = True
+    return np.packbits(member, axis=1)
+
+
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest row that each row reaches, after adding links from ``a`` to ``b``."""
+    while len(a):
+        least = np.minimum(root[a], root[b])
+        after = root.copy()
+        for end in (a, b, root[a], root[b]):
+            np.minimum.at(after, end, least)
+        after = after[after]
+        if (after == root).all():
+            break
+        root = after
+    return root
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.9,
                  cell_rows: int = CELL_ROWS) -> DataFrame:
     """Group vectors whose cosine is at least ``cosine``.
@@ -109,7 +134,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         unit = np.stack(tile["unit"].to_numpy())
         projected = unit @ _directions(COUNTERS, unit.shape[1], 99)
         first, copies, parts = (tile[c].to_numpy() for c in ("first", "copies", "part"))
-        degrees, joined = np.zeros(len(unit), dtype=np.int64), []
+        degrees, root = np.zeros(len(unit), dtype=np.int64), np.arange(len(unit))
+        shared = _earlier_cells(tile["cells"], cell)
         for begin in range(0, len(unit), 128):
             block = slice(begin, begin + 128)
             hits = np.zeros((len(projected[block]), len(unit)), dtype=np.int8)
@@ -120,15 +146,18 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
             ahead = (a < b) & ((row == col) | (parts[a] != parts[b]))
             a, b = a[ahead], b[ahead]
             close = np.einsum("ij,ij->i", unit[a], unit[b]) >= cosine
-            for i, j in zip(a[close], b[close]):
-                # A pair counts in the first of the cells that both vectors are in.
-                if np.intersect1d(tile["cells"].iloc[i], tile["cells"].iloc[j])[0] == cell:
-                    degrees[i] += copies[j]
-                    degrees[j] += copies[i]
-                    joined.append((first[i], first[j]))
-        linked = np.flatnonzero(degrees)
-        return pd.DataFrame({"a": [*first[linked], *(p[0] for p in joined)], "b": [*first[linked], *(p[1] for p in joined)],
-                             "links": [*degrees[linked], *[0] * len(joined)]})
+            a, b = a[close], b[close]
+            # A pair counts in the first of the cells that both vectors are in.
+            step = max(1, (1 << 25) // max(1, shared.shape[1]))
+            for i, j in ((a[k:k + step], b[k:k + step]) for k in range(0, len(a), step)):
+                own = ~(shared[i] & shared[j]).any(axis=1)
+                np.add.at(degrees, i[own], copies[j[own]])
+                np.add.at(degrees, j[own], copies[i[own]])
+            root = _joined(root, a, b)
+        linked, moved = np.flatnonzero(degrees), np.flatnonzero(root != np.arange(len(unit)))
+        return pd.DataFrame({"a": np.concatenate((first[linked], first[moved])),
+                             "b": np.concatenate((first[linked], first[root[moved]])),
+                             "links": np.concatenate((degrees[linked], np.zeros(len(moved), np.int64)))})
 
     found = _stored(tiles.groupBy("cell", "row", "col").applyInPandas(links_of, "a long, b long, links long"))
     groups = components(found.where("a <> b"))
