@@ -65,6 +65,9 @@ def _earlier_cells(cells, cell: int) -> np.ndarray:
 
 def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest row that each row reaches, after adding links from ``a`` to ``b``."""
+    # A row may get a smaller root from a new link, so what it was joined to before stays a link.
+    moved = np.flatnonzero(root != np.arange(len(root)))
+    a, b = np.concatenate((a, moved)), np.concatenate((b, root[moved]))
     while len(a):
         least = np.minimum(root[a], root[b])
         after = root.copy()

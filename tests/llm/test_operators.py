@@ -139,6 +139,29 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (900, 901, 902, 903))
 
 
+def test_new_links_keep_earlier_ones():
+    root = vectors._joined(np.arange(9), np.array([2, 2, 1, 0]), np.array([5, 6, 7, 8]))
+    assert vectors._joined(root, np.array([5, 6]), np.array([7, 8])).tolist() == [0, 0, 0, 3, 4, 0, 0, 0, 0]
+
+
+def test_chained_vectors_form_one_group(spark):
+    """Two arcs on a narrow cone, on which each vector is close to its neighbours only."""
+    place = np.delete(np.arange(600), [200, 201, 500, 501])
+    turn = np.random.default_rng(5).permutation(place) * (2 * math.pi / 600)
+    table = np.stack([np.full(len(turn), 3.0), np.cos(turn), np.sin(turn)], axis=1)
+    unit = table / np.linalg.norm(table, axis=1, keepdims=True)
+    cosine = 1 - (1.5 * 2 * math.pi / 600) ** 2 / 20
+    links = unit @ unit.T >= cosine
+    component = np.arange(len(table))
+    while (lower := np.where(links, component, len(table)).min(axis=1)).tolist() != component.tolist():
+        component = lower
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r for r in vectors.near_vectors(rows.coalesce(1), cosine=cosine).collect()}
+    assert len(set(component.tolist())) == 2
+    assert [got[i]["component_id"] for i in range(len(table))] == component.tolist()
+    assert [got[i]["n_links"] for i in range(len(table))] == (links.sum(axis=1) - 1).tolist()
+
+
 def test_fingerprints_tell_edits_from_other_texts(docs, texts):
     lexicon = imatch.build_lexicon(docs, most=0.3)
     prints = {r["doc_id"]: r["fingerprint"] for r in imatch.fingerprints(docs, lexicon, ["doc_id"]).collect()}
