@@ -1,14 +1,15 @@
 """A hierarchical Pitman-Yor language model over the words of a corpus.
 
-The next word comes from the restaurant of its context, the class of the word
-before; all context restaurants share one parent, which draws from a uniform
-base over the known words and one unknown word. Seatings are sampled by Gibbs
-sweeps of the Chinese-restaurant process, and the counts they leave are
-averaged into the predictive probabilities that score texts.
+The next word comes from the restaurant of its context, the word before; all
+context restaurants share one parent, which draws from a uniform base over the
+known words and one unknown word. Seatings are sampled by Gibbs sweeps of the
+Chinese-restaurant process, and the counts they leave are averaged into the
+predictive probabilities that score texts.
 
-All customers of one word, in every restaurant, are seated by one task, so a
-sweep needs no exchange. A task knows the totals of the restaurants from its own
-random share of the words; scoring uses the exact totals.
+Words are dealt to parts by ranges of their hashes. A part seats all customers of
+its words, in every restaurant. Between sweeps it sends the tables it has
+set up in each context to the part that the context belongs to as a word, and gets
+back the context's tables over all parts, so every sweep seats with whole totals.
 
 Texts are handled in chunks. A chunk asks for each of its different (word,
 context) pairs once, in sorted order, and gets plain arrays of answers in the
@@ -17,7 +18,10 @@ same order, so neither tokens nor the vocabulary are ever joined row by row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,31 +30,39 @@ from farelens.llm.text import mix, words
 from farelens.session import new_run_path
 
 CHUNK_ROWS = 2000
-CONTEXT_BITS = 14
 SWEEPS, BURN_IN = 5, 2
 DISCOUNTS = (0.6, 0.8)
 STRENGTHS = (10.0, 10.0)
 
-_CONTEXT = np.uint64((1 << CONTEXT_BITS) - 1)
+# What parts and chunks tell each other: arrays for ``part``, from or about ``peer``.
+MESSAGE = "kind string, part int, peer int, data array<binary>, totals array<long>"
+
+_LOW = (1 << 32) - 1
 _END = mix(np.array([7], dtype=np.uint64))[0]
 
 
-def _pairs(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The (word, context) keys of all tokens, an end per text included, and the text of each."""
-    keys, owners = [], []
+def _places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's place among the different values, and these in order."""
+    return pd.factorize(values, sort=True)
+
+
+def _pairs(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different words, the different pairs, and the pair and text of each token, an end per text included.
+
+    A pair holds the word's place among the words in its upper half and that of the word before in its lower.
+    """
+    hashes, owners = [], []
     for part in words(texts):
-        ends = part.bounds[1:]
-        tokens = np.insert(part.hashes, ends, _END)
-        owner = np.repeat(np.arange(part.rows), np.diff(part.bounds) + 1)
-        before = np.empty_like(tokens)
-        before[1:], before[0] = tokens[:-1], _END
-        keys.append((tokens & ~_CONTEXT) | (mix(before) & _CONTEXT))
-        owners.append(owner + part.first_row)
-    return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        hashes.append(np.insert(part.hashes, part.bounds[1:], _END))
+        owners.append(np.repeat(np.arange(part.rows), np.diff(part.bounds) + 1) + part.first_row)
+    place, names = _places(np.concatenate(hashes))
+    # The last token is an end, which also comes before the first text.
+    token, pairs = _places((place << 32) | np.roll(place, 1))
+    return names, pairs, token, np.concatenate(owners)
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """An integer array byte plane by byte plane, which compresses well."""
+    """An array byte plane by byte plane, which compresses well."""
     return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
@@ -59,10 +71,34 @@ def _from_planes(data: bytes, kind) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
 
 
-def _cut(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where the sorted keys of each part begin; parts are equal ranges of word hashes."""
-    limits = np.array([(i << 64) // parts for i in range(parts)], dtype=np.uint64) & ~_CONTEXT
-    return np.append(np.searchsorted(keys, limits), len(keys))
+def _steps(values: np.ndarray) -> bytes:
+    """Mostly rising unsigned integers as differences."""
+    return _planes(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def _from_steps(data: bytes, kind) -> np.ndarray:
+    return np.cumsum(_from_planes(data, kind), dtype=kind)
+
+
+def _cut(names: np.ndarray, parts: int) -> np.ndarray:
+    """Where the sorted words of each part begin; parts are equal ranges of word hashes."""
+    limits = np.array([(i << 64) // parts for i in range(parts)], dtype=np.uint64)
+    return np.append(np.searchsorted(names, limits), len(names))
+
+
+def _messages(rows: list[tuple]) -> pa.Table:
+    kind, part, peer, data, totals = zip(*rows) if rows else [()] * 5
+    return pa.table({"kind": pa.array(kind, pa.string()), "part": pa.array(part, pa.int32()), "peer": pa.array(peer, pa.int32()),
+                     "data": pa.array(data, pa.list_(pa.binary())), "totals": pa.array(totals, pa.list_(pa.int64()))})
+
+
+def _by_kind(table: pa.Table) -> dict[str, list[tuple[int, list[bytes]]]]:
+    """The peers and arrays of a part's messages, in order of peers."""
+    found: dict[str, list[tuple[int, list[bytes]]]] = {}
+    table = table.sort_by([("peer", "ascending")])
+    for kind, peer, data in zip(*(table.column(c).to_pylist() for c in ("kind", "peer", "data"))):
+        found.setdefault(kind, []).append((peer, data))
+    return found
 
 
 def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -83,33 +119,23 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.rand
     return tables
 
 
-def sample_tables(keys: np.ndarray, counts: np.ndarray, share: float, seed: int):
-    """Averaged tables of each pair, and customers and tables of each word in the parent.
+def sweep(starts: np.ndarray, context: np.ndarray, counts: np.ndarray, tables: np.ndarray, top: np.ndarray,
+          in_context: np.ndarray, totals: tuple[int, int, int], rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Seat all customers anew: the tables of each pair, and of each word in the parent.
 
-    ``keys`` are sorted; ``share`` is the part of all words that they stand for.
+    Pairs are ordered by word, whose first ones are at ``starts``. ``in_context`` has the
+    tables of each context and ``totals`` the known words, the parent's customers
+    and its tables, all over the whole corpus.
     """
-    rng = np.random.default_rng(seed)
-    context = (keys & _CONTEXT).astype(np.int64)
-    starts = np.flatnonzero(np.append(True, (keys[1:] & ~_CONTEXT) != (keys[:-1] & ~_CONTEXT))) if len(keys) else np.zeros(0, int)
-    word = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(keys))))
-    base = share / (len(starts) + 1)
-    tables = np.minimum(counts, 1).astype(np.float64)
+    known, customers, all_top = totals
+    word = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(counts))))
+    fresh = (STRENGTHS[0] + DISCOUNTS[0] * all_top) / (known + 1)
+    chance = (np.add.reduceat(tables, starts) - DISCOUNTS[0] * top + fresh) / (STRENGTHS[0] + customers)
     several = np.flatnonzero(counts > 1)
-    mean, mean_parent, mean_top = np.zeros(len(keys)), np.zeros(len(starts)), np.zeros(len(starts))
-    for sweep in range(SWEEPS):
-        parent = np.add.reduceat(tables, starts)
-        top = seat(parent.astype(np.int64), np.full(len(starts), (STRENGTHS[0] + DISCOUNTS[0] * len(starts) / share) * base),
-                   DISCOUNTS[0], rng)
-        total = parent.sum() / share
-        chance = (parent - DISCOUNTS[0] * top + (STRENGTHS[0] + DISCOUNTS[0] * top.sum() / share) * base) / (STRENGTHS[0] + total)
-        in_context = np.bincount(context, weights=tables, minlength=1 << CONTEXT_BITS) / share
-        fresh = (STRENGTHS[1] + DISCOUNTS[1] * in_context[context[several]]) * chance[word[several]]
-        tables[several] = seat(counts[several], fresh, DISCOUNTS[1], rng)
-        if sweep >= BURN_IN:
-            mean += tables / (SWEEPS - BURN_IN)
-            mean_parent += np.add.reduceat(tables, starts) / (SWEEPS - BURN_IN)
-            mean_top += top / (SWEEPS - BURN_IN)
-    return mean, starts, word, mean_parent, mean_top
+    tables = np.minimum(counts, 1)
+    tables[several] = seat(counts[several], (STRENGTHS[1] + DISCOUNTS[1] * in_context[context[several]]) * chance[word[several]],
+                           DISCOUNTS[1], rng)
+    return tables, seat(np.add.reduceat(tables, starts), np.full(len(starts), fresh), DISCOUNTS[0], rng).astype(np.int64)
 
 
 def _ask(parts: int):
@@ -117,88 +143,143 @@ def _ask(parts: int):
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending")])
-        keys, owner = _pairs(table.column("text"))
+        names, pairs, token, owner = _pairs(table.column("text"))
         learn = table.column("learn").to_numpy()[owner]
-        found, index = np.unique(keys, return_inverse=True)
-        counts = np.bincount(index, weights=learn, minlength=len(found)).astype(np.uint32)
-        cuts = _cut(found, parts)
-        rows = [(i, _planes(np.diff(found[a:b], prepend=np.uint64(0))), _planes(counts[a:b]))
-                for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-        part, asked, trained = zip(*rows)
-        return pa.table({"part": pa.array(part, pa.int32()), "chunk": pa.array([table.column("chunk")[0].as_py()] * len(rows), pa.int32()),
-                         "asked": pa.array(asked, pa.binary()), "trained": pa.array(trained, pa.binary())})
+        trained = np.bincount(token, weights=learn, minlength=len(pairs)).astype(np.uint32)
+        per_word = np.bincount(pairs >> 32, minlength=len(names)).astype(np.uint32)
+        before, cuts = names[pairs & _LOW], _cut(names, parts)
+        ends, chunk = np.searchsorted(pairs, cuts << 32), table.column("chunk")[0].as_py()
+        return _messages([("ask", i, chunk, [_steps(names[a:b]), _planes(per_word[a:b]), _planes(before[c:d]), _planes(trained[c:d])], None)
+                          for i, (a, b, c, d) in enumerate(zip(cuts[:-1], cuts[1:], ends[:-1], ends[1:])) if b > a])
 
     return run
 
 
-def _answer(parts: int):
-    """Seat one part's customers; answer every chunk, and report totals as chunk -1."""
+def _seated(part: int, parts: int, contexts: np.ndarray, context: np.ndarray, counts: np.ndarray, tables: np.ndarray,
+            top: np.ndarray) -> list[tuple]:
+    """A part's seating, and its tables in each context for the part that the context belongs to."""
+    cuts = _cut(contexts, parts)
+    sums = np.bincount(context, weights=tables, minlength=len(contexts)).astype(np.int64)
+    totals = [int(counts.sum()), len(top), int(tables.sum()), int(top.sum())]
+    return [("seats", part, part, [_planes(tables[counts > 1]), _planes(top)], totals)] + [
+        ("sums", i, part, [_steps(contexts[a:b]), _planes(sums[a:b])], None)
+        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+
+
+def _gather(parts: int):
+    """A part's trained pairs, where each chunk finds its own among them, and one table per pair to begin with."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("chunk", "ascending")])
-        asked = [np.cumsum(_from_planes(a.as_py(), np.uint64), dtype=np.uint64) for a in table.column("asked")]
-        keys, index = np.unique(np.concatenate(asked), return_inverse=True)
-        trained = np.concatenate([_from_planes(t.as_py(), np.uint32) for t in table.column("trained")])
-        counts = np.bincount(index, weights=trained, minlength=len(keys)).astype(np.int64)
+        part, asked = table.column("part")[0].as_py(), _by_kind(table)["ask"]
+        own = [_from_steps(data[0], np.uint64) for _, data in asked]
+        word, names = _places(np.concatenate(own))
+        repeats, before, trained = (np.concatenate([_from_planes(data[i], kind) for _, data in asked])
+                                    for i, kind in ((1, np.uint32), (2, np.uint64), (3, np.uint32)))
+        context, contexts = _places(before)
+        pair, pairs = _places((np.repeat(word, repeats) << 32) | context)
+        counts = np.bincount(pair, weights=trained, minlength=len(pairs)).astype(np.int64)
         known = np.flatnonzero(counts)
-        pair_value, word_value = np.zeros(len(keys), np.float32), np.zeros((2, len(keys)), np.float32)
-        seen = np.zeros(len(keys), np.int64)
-        totals = np.zeros((2, 1 << CONTEXT_BITS))
-        numbers = np.zeros(4)
-        if len(known):
-            own, n = keys[known], counts[known]
-            tables, starts, word, parent, top = sample_tables(own, n, 1 / parts, int(table.column("part")[0].as_py()))
-            pair_value[known] = n - DISCOUNTS[1] * tables
-            # Pairs that only occur outside the training rows still ask about their word.
-            heads = own[starts] & ~_CONTEXT
-            place = np.minimum(np.searchsorted(heads, keys & ~_CONTEXT), len(heads) - 1)
-            hit = heads[place] == keys & ~_CONTEXT
-            word_value = np.where(hit, (parent - DISCOUNTS[0] * top)[place], 0).astype(np.float32)
-            seen = np.where(hit, np.add.reduceat(n, starts)[place], 0)
-            for i, weights in enumerate((n, tables)):
-                totals[i] = np.bincount((own & _CONTEXT).astype(np.int64), weights=weights, minlength=totals.shape[1])
-            numbers[:] = n.sum(), len(starts), parent.sum(), top.sum()
-        else:
-            word_value = word_value[0]
-        edges = np.concatenate(([0], np.cumsum([len(a) for a in asked])))
-        columns = [[_planes(values[index[a:b]]) for a, b in zip(edges[:-1], edges[1:])]
-                   for values in (pair_value, word_value, seen.astype(np.uint32))]
-        part = table.column("part")[0].as_py()
-        return pa.table({
-            "chunk": pa.array([*table.column("chunk").to_pylist(), -1], pa.int32()),
-            "part": pa.array([part] * (len(asked) + 1), pa.int32()),
-            "pair": pa.array([*columns[0], totals.tobytes()], pa.binary()),
-            "word": pa.array([*columns[1], numbers.tobytes()], pa.binary()),
-            "seen": pa.array([*columns[2], b""], pa.binary())})
+        starts = np.flatnonzero(np.diff(pairs[known] >> 32, prepend=-1))
+        heads = pairs[known][starts] >> 32
+        context, used = _places(pairs[known] & _LOW)
+        counts, contexts = counts[known], contexts[used]
+        # Pairs and words that were not trained on have the place after the last.
+        pair_at, word_at = np.full(len(pairs), len(known), np.uint32), np.full(len(names), len(heads), np.uint32)
+        pair_at[known], word_at[heads] = np.arange(len(known)), np.arange(len(heads))
+        rows = [("pairs", part, part, [_steps(names[heads]), _planes(starts), _steps(contexts), _planes(context), _planes(counts)], None)]
+        a = c = 0
+        for (chunk, data), names_asked in zip(asked, own):
+            b = a + len(names_asked)
+            d = c + int(repeats[a:b].sum())
+            rows.append(("places", part, chunk, [_steps(pair_at[pair[c:d]]), _steps(word_at[word[a:b]])], None))
+            a, c = b, d
+        return _messages(rows + _seated(part, parts, contexts, context, counts, np.ones_like(counts), np.ones_like(heads)))
 
     return run
 
 
-def _score(context_counts: np.ndarray, context_tables: np.ndarray, numbers: np.ndarray):
+def _total(table: pa.Table) -> pa.Table:
+    """The tables of a part's words as contexts, over all parts, for each part that has some."""
+    part, sums = table.column("part")[0].as_py(), _by_kind(table)["sums"]
+    names = [_from_steps(data[0], np.uint64) for _, data in sums]
+    place, _ = _places(np.concatenate(names))
+    totals = np.bincount(place, weights=np.concatenate([_from_planes(data[1], np.int64) for _, data in sums])).astype(np.int64)[place]
+    ends = np.cumsum([len(n) for n in names])
+    return _messages([("totals", peer, part, [_planes(totals[end - len(n):end])], None) for (peer, _), n, end in zip(sums, names, ends)])
+
+
+def _trained(found: dict) -> tuple[np.ndarray, ...]:
+    """A part's words, the first pair of each, its contexts, and the context and count of each pair."""
+    heads, starts, contexts, context, counts = found["pairs"][0][1]
+    return (_from_steps(heads, np.uint64), _from_planes(starts, np.int64), _from_steps(contexts, np.uint64),
+            _from_planes(context, np.int64), _from_planes(counts, np.int64))
+
+
+def _tables(counts: np.ndarray, data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    tables = np.minimum(counts, 1)
+    tables[counts > 1] = _from_planes(data[0], np.int64)
+    return tables, _from_planes(data[1], np.int64)
+
+
+def _sweep(parts: int, number: int, totals: tuple[int, int, int]):
+    """Seat one part's customers from its last seating and the totals of its contexts."""
+
+    def run(table: pa.Table) -> pa.Table:
+        part, found = table.column("part")[0].as_py(), _by_kind(table)
+        _, starts, contexts, context, counts = _trained(found)
+        if not len(counts):
+            return _messages([])
+        in_context = np.concatenate([_from_planes(data[0], np.int64) for _, data in found["totals"]])
+        tables, top = sweep(starts, context, counts, *_tables(counts, found["seats"][0][1]), in_context, totals,
+                            np.random.default_rng([number, part]))
+        return _messages(_seated(part, parts, contexts, context, counts, tables, top))
+
+    return run
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """What each chunk needs of one part's pairs and words, averaged over the kept sweeps."""
+    part, found = table.column("part")[0].as_py(), _by_kind(table)
+    heads, starts, _, _, counts = _trained(found)
+    pair, word, seen, shown = np.zeros(len(counts) + 1, np.float32), *np.zeros((3, len(heads) + 1))
+    if len(counts):
+        kept = [_tables(counts, data) for _, data in found["seats"]]
+        tables, top = (sum(values) / len(kept) for values in zip(*kept))
+        pair[:-1] = counts - DISCOUNTS[1] * tables
+        word[:-1] = np.add.reduceat(tables, starts) - DISCOUNTS[0] * top
+        seen[:-1] = np.add.reduceat(counts, starts)
+        for _, (names, sums) in found.get("sums", []):
+            shown[np.searchsorted(heads, _from_steps(names, np.uint64))] += _from_planes(sums, np.int64) / len(kept)
+    rows = []
+    for chunk, (pairs, own) in found["places"]:
+        own = _from_steps(own, np.uint32)
+        rows.append(("answer", part, chunk, [_planes(pair[_from_steps(pairs, np.uint32)]), *(_planes(v[own]) for v in (word, seen, shown))], None))
+    return _messages(rows)
+
+
+def _score(trained: int, distinct: int, customers: float, tables: float):
     """Score one chunk's texts from the answers to its pairs."""
-    trained, distinct, customers, tables = numbers
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         texts, answers = texts.sort_by([("id", "ascending")]), answers.sort_by([("part", "ascending")])
-        keys, owner = _pairs(texts.column("text"))
-        found, index = np.unique(keys, return_inverse=True)
-        pair, word = (np.concatenate([_from_planes(a.as_py(), np.float32) for a in answers.column(c)]).astype(float)
-                      for c in ("pair", "word"))
-        seen = np.concatenate([_from_planes(a.as_py(), np.uint32) for a in answers.column("seen")])
-        context = (found & _CONTEXT).astype(np.int64)
+        _, pairs, token, owner = _pairs(texts.column("text"))
+        data = answers.column("data").to_pylist()
+        pair, word, seen, shown = (np.concatenate([_from_planes(d[i], kind) for d in data]).astype(float)
+                                   for i, kind in enumerate((np.float32, float, float, float)))
+        head, context = pairs >> 32, pairs & _LOW
         parent = (word + (STRENGTHS[0] + DISCOUNTS[0] * tables) / (distinct + 1)) / (STRENGTHS[0] + customers)
-        chance = ((pair + (STRENGTHS[1] + DISCOUNTS[1] * context_tables[context]) * parent)
-                  / (STRENGTHS[1] + context_counts[context]))
+        # Each time a word is seen, one word or end follows: a context has as many customers.
+        chance = (pair + (STRENGTHS[1] + DISCOUNTS[1] * shown[context]) * parent[head]) / (STRENGTHS[1] + seen[context])
         plain = (seen + 0.5) / (trained + 0.5 * (distinct + 1))
         rows = texts.num_rows
 
         def per_text(values: np.ndarray) -> np.ndarray:
-            return np.bincount(owner, weights=values[index], minlength=rows)
+            return np.bincount(owner, weights=values[token], minlength=rows)
 
         return pa.table({
             "id": texts.column("id"), "n_tokens": np.bincount(owner, minlength=rows),
-            "n_known": per_text(seen > 0).astype(np.int64), "train_tokens": np.full(rows, int(trained)),
-            "base_score": per_text(np.log10(plain)), "score": per_text(np.log10(chance))})
+            "n_known": per_text((seen > 0)[head]).astype(np.int64), "train_tokens": np.full(rows, trained),
+            "base_score": per_text(np.log10(plain)[head]), "score": per_text(np.log10(chance))})
 
     return run
 
@@ -220,26 +301,33 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     parts = max(1, chunks // 2)
     chunked = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
         "id", "text", (~out).alias("learn"), F.pmod(F.xxhash64("id", "text"), F.lit(chunks)).cast("int").alias("chunk"))
-    asked = chunked.groupBy("chunk").applyInArrow(_ask(parts), "part int, chunk int, asked binary, trained binary")
-    answers = asked.groupBy("part").applyInArrow(_answer(parts), "chunk int, part int, pair binary, word binary, seen binary")
     path = new_run_path(spark, "language_model")
-    answers.write.parquet(path)
-    answers = spark.read.parquet(path)
-
-    def add(batches):
-        totals, numbers = np.zeros(2 << CONTEXT_BITS), np.zeros(4)
-        for batch in batches:
-            for pair, word in zip(batch.column(0), batch.column(1)):
-                totals += np.frombuffer(pair.as_py())
-                numbers += np.frombuffer(word.as_py())
-        yield pa.RecordBatch.from_arrays([pa.array([totals.tobytes()]), pa.array([numbers.tobytes()])], names=["pair", "word"])
-
-    # One row per task, each of a fixed size, reaches the driver.
-    sums = answers.where("chunk = -1").select("pair", "word").coalesce(16).mapInArrow(add, "pair binary, word binary").collect()
-    totals = sum((np.frombuffer(r["pair"]) for r in sums), np.zeros(2 << CONTEXT_BITS)).reshape(2, -1)
-    numbers = sum((np.frombuffer(r["word"]) for r in sums), np.zeros(4))
+
+    def stored(messages: DataFrame, name: str):
+        """Write messages once; gives those of one kind."""
+        messages.write.partitionBy("kind").parquet(f"{path}/{name}")
+        written = spark.read.schema(MESSAGE).parquet(f"{path}/{name}").select(messages.columns)
+        return lambda kind: written.where(F.col("kind") == kind)
+
+    def numbers(seats: DataFrame) -> list[int]:
+        """Trained tokens, known words, and the parent's customers and tables."""
+        return [n or 0 for n in seats.agg(*(F.sum(F.col("totals")[i]) for i in range(4))).first()]
+
+    asked = chunked.groupBy("chunk").applyInArrow(_ask(parts), MESSAGE)
+    first = last = stored(asked.groupBy("part").applyInArrow(_gather(parts), MESSAGE), "start")
+    totals, kept = [numbers(last("seats"))], []
+    for number in range(SWEEPS):
+        in_context = last("sums").groupBy("part").applyInArrow(_total, MESSAGE)
+        last = stored(first("pairs").union(last("seats")).union(in_context).groupBy("part")
+                      .applyInArrow(_sweep(parts, number, tuple(totals[-1][1:])), MESSAGE), f"sweep{number}")
+        totals.append(numbers(last("seats")))
+        if number >= BURN_IN:
+            kept += [last("seats"), last("sums")]
+    trained, distinct, _, _ = totals[0]
+    customers, tables = (sum(t[i] for t in totals[BURN_IN + 1:]) / (SWEEPS - BURN_IN) for i in (2, 3))
+    answers = reduce(DataFrame.union, kept, first("pairs").union(first("places"))).groupBy("part").applyInArrow(_answer, MESSAGE)
     scored = (chunked.select("id", "text", "chunk").groupBy("chunk")
-              .cogroup(answers.where("chunk >= 0").groupBy("chunk"))
-              .applyInArrow(_score(totals[0], totals[1], numbers),
+              .cogroup(answers.select(F.col("peer").alias("chunk"), "part", "data").groupBy("chunk"))
+              .applyInArrow(_score(trained, distinct, customers, tables),
                             "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
     return scored.select(F.col("id").alias(id_col), out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

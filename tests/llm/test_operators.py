@@ -195,6 +195,21 @@ def test_language_scores(docs, texts):
         assert (got[i]["n_tokens"], got[i]["train_tokens"]) == (len(own), total)
 
 
+def test_language_scores_do_not_depend_on_chunks(spark):
+    draw = random.Random(8)
+    rows = [(i, " ".join(f"w{min(int(draw.paretovariate(0.7)), 500)}" for _ in range(100))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = ({r["doc_id"]: r["score"] for r in language.score_texts(docs, chunk_rows=n).collect()} for n in (400, 4))
+    assert abs(sum(many.values()) / sum(one.values()) - 1) < 0.0005
+
+
+def test_language_model_tells_all_contexts_apart(spark):
+    """Each of very many words is always followed by the same one, so all such pairs are about as likely."""
+    rows = [(i, " ".join(f"a{n} b{n}" for n in range(i % 300 * 100, i % 300 * 100 + 100))) for i in range(3000)]
+    scores = [r["score"] for r in language.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sum(scores) / len(scores) > 200 * math.log10(0.3)
+
+
 def test_toxicity_on_held_out_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
