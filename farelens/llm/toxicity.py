@@ -71,7 +71,7 @@ def _stem_counts(batches):
     for batch in batches:
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             found[toxic].update(stems(text or ""))
-    names = [name for name, count in found[1].items()]
+    names = list(found[0] | found[1])
     yield pa.RecordBatch.from_arrays(
         [pa.array(names, pa.string()), pa.array([found[1][n] for n in names], pa.int64()),
          pa.array([found[0][n] for n in names], pa.int64())], names=["stem", "toxic", "other"])
@@ -90,9 +90,9 @@ def learn_stems(labelled: DataFrame, count: int = STEMS) -> list[tuple[str, int,
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, other = sizes.get(1, 0) + 1, sizes.get(0, 0) + 1
     counts = labelled.select("text", "toxic").mapInArrow(_stem_counts, "stem string, toxic long, other long")
-    # Counts of stems that a task met in no toxic document are missing, which only lowers "other" a little.
     odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("other") + 0.5) / other)
-    summed = _stored(counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+    summed = _stored(counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+                     .where("toxic > 0"))
     rows, share = F.col("toxic") + F.col("other"), toxic / (toxic + other)
     surprise = (F.col("toxic") * F.log(F.col("toxic") / (rows * share))
                 + F.when(F.col("other") > 0, F.col("other") * F.log(F.col("other") / (rows * (1 - share)))).otherwise(0.0))

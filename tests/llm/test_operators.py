@@ -218,6 +218,17 @@ def test_toxicity_on_held_out_rows(spark, data_root):
     assert sum(r["toxic"] == r["predicted"] for r in held) >= 0.93 * len(held)
 
 
+def test_stems_count_in_all_labelled_rows(spark):
+    """Made-up texts: "plain" is common in all, but only one partition holds toxic ones."""
+    rows = [(f"nasty plain t{i}", 1) for i in range(40)] + [(f"plain c{i}", 0) for i in range(400)]
+    parts = spark.createDataFrame(rows, "text string, toxic int").coalesce(1)
+    found = {stem: (toxic, other) for stem, toxic, other in toxicity.learn_stems(parts)}
+    assert found["nasty$"] == (40, 0) and "plain$" not in found
+    counts = spark.createDataFrame(rows, "text string, toxic int").repartition(8, "toxic").mapInArrow(
+        toxicity._stem_counts, "stem string, toxic long, other long")
+    assert counts.where("stem = 'plain$'").agg(F.sum("toxic"), F.sum("other")).first() == (40, 400)
+
+
 def test_toxicity_without_labels(docs):
     labels = docs.sparkSession.createDataFrame([], "doc_id long, toxic int")
     assert {r["score"] for r in toxicity.score_toxicity(docs, labels).collect()} == {0.0}
