@@ -126,6 +126,14 @@ def test_base_spans_of_personal_data(spark):
                      3: [("phone", 0, 17)], 4: [], 5: [], 6: [("ip", 2, 10)], 7: []}
 
 
+def test_phone_numbers_without_plus_are_proposed(spark):
+    """Made-up numbers; the last is a date."""
+    texts = ["call 555-123-4567 now", "0049 30 1234567", "(017) 555-7713", "tel 030 1234567", "on 2020-12-31"]
+    found = pii.find_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = {r["id"]: [s["body"] for s in r["candidates"] if s["kind"] == "phone"] for r in found}
+    assert spans == {0: ["555-123-4567"], 1: ["0049 30 1234567"], 2: ["(017) 555-7713"], 3: ["030 1234567"], 4: []}
+
+
 def test_near_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(3)
     base = draw.standard_normal((60, 32))
