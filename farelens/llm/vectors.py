@@ -1,6 +1,6 @@
 """Near-duplicate embeddings by counting collisions on one-dimensional projections.
 
-Vectors are projected on many random directions and each projection is sorted.
+Vectors are projected on many random directions.
 Close vectors lie close together on every projection, so a pair is checked only
 if enough query-centred windows hold both. Counting happens where vectors are
 rare: in the far tail of a direction, which a vector shares with its close
