@@ -64,6 +64,16 @@ def parse_wall_clock(text: Column) -> Column:
     return F.when(well_formed, ts)
 
 
+def wall_clock_seconds(ts: Column) -> Column:
+    """Seconds of a TIMESTAMP_NTZ since 1970, as if every day had 24 hours.
+
+    They come from its date and time fields, so no time zone or
+    daylight-saving change moves them.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01")).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts).cast("int")
+
+
 def year_month(ts: Column) -> Column:
     """'yyyy-MM' of a TIMESTAMP_NTZ, from its fields (no time zone involved)."""
     return F.concat(F.lpad(F.year(ts).cast("string"), 4, "0"), F.lit("-"),

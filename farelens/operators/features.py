@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions import columns as C
@@ -15,7 +15,8 @@ ROUTE_RAIN_NUMERIC = ROUTE_NUMERIC + ("prcp",)
 LABEL = "total_amount"
 
 
-def _complete(df: DataFrame, numeric: tuple[str, ...], text: tuple[str, ...] = ()) -> DataFrame:
+def is_complete(df: DataFrame, numeric: tuple[str, ...], text: tuple[str, ...] = ()) -> Column:
+    """True where no ``numeric`` column is NULL or NaN and no ``text`` column is NULL."""
     condition = F.lit(True)
     for name in numeric:
         column = F.col(name)
@@ -25,7 +26,11 @@ def _complete(df: DataFrame, numeric: tuple[str, ...], text: tuple[str, ...] = (
             condition = condition & column.isNotNull()
     for name in text:
         condition = condition & F.col(name).isNotNull()
-    return df.where(condition)
+    return condition
+
+
+def _complete(df: DataFrame, numeric: tuple[str, ...], text: tuple[str, ...] = ()) -> DataFrame:
+    return df.where(is_complete(df, numeric, text))
 
 
 def baseline_rows(timed_trips: DataFrame) -> DataFrame:
@@ -46,14 +51,15 @@ def weather_rows(integrated: DataFrame) -> DataFrame:
         "tavg", "prcp", "snow", "pu_zone", LABEL)
 
 
-def route_rows(integrated: DataFrame) -> DataFrame:
+def route_rows(integrated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Integrated trips for the route models: total and distance present,
-    NULL IDs, hour, weekday and precipitation set to 0."""
+    NULL IDs, hour, weekday and precipitation set to 0. Columns in ``keep``
+    are carried along."""
     kept = _complete(integrated, ("trip_distance", LABEL))
     filled = kept.na.fill(0, ["pu_location_id", "do_location_id", "hour", "day_of_week"])
     filled = filled.na.fill(0.0, ["prcp"])
     return filled.select("trip_id", "trip_distance", "pu_location_id", "do_location_id",
-                         "hour", "day_of_week", "prcp", LABEL)
+                         "hour", "day_of_week", "prcp", LABEL, *keep)
 
 
 def zone_index(train_rows: DataFrame, zone_col: str = "pu_zone") -> DataFrame:

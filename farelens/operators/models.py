@@ -230,6 +230,37 @@ def cross_validate(name: str, estimator: Estimator,
     return results
 
 
+def backtest_by_month(rows: DataFrame, numeric: tuple[str, ...], month: str = "pickup_month") -> DataFrame:
+    """Fit the route forest on all earlier months, then price each month's trips.
+
+    ``rows`` has ``trip_id``, the features, the fare and ``month``. The first month is never priced.
+    Copies are collapsed into weights and features assembled once for all
+    months. ``baseline_rmse`` is the error of always quoting the earlier months' mean fare.
+    """
+    spark = rows.sparkSession
+    weighted = stored(stable_layout(collapse_copies(rows)))
+    assembled = VectorAssembler(inputCols=list(numeric), outputCol="features").transform(weighted).persist(StorageLevel.MEMORY_AND_DISK)
+    mean = F.sum(F.col("copies") * F.col(LABEL)) / F.sum("copies")
+    stats = {r[month]: r for r in weighted.groupBy(month).agg(F.sum("copies").alias("n"), mean.alias("mean")).collect()}
+    results, n_fit, fares = [], 0.0, 0.0
+    try:
+        for current in sorted(stats):
+            n, own_mean = stats[current]["n"], stats[current]["mean"]
+            if n_fit:
+                earlier = assembled.where(F.col(month) < current)
+                forest = route_forest(distinct_id_bins(earlier)).setWeightCol("copies").fit(earlier)
+                error = F.col("prediction") - F.col(LABEL)
+                plain = F.col(LABEL) - F.lit(fares / n_fit)
+                squares, bias, baseline = forest.transform(assembled.where(F.col(month) == current)).agg(
+                    *(F.sum(F.col("copies") * value) / n for value in (error * error, error, plain * plain))).first()
+                results.append((current, int(n_fit), int(n), squares ** 0.5, bias, baseline ** 0.5))
+            n_fit, fares = n_fit + n, fares + n * own_mean
+    finally:
+        assembled.unpersist()
+    return spark.createDataFrame(
+        results, f"{month} string, n_fit bigint, n_scored bigint, rmse double, bias double, baseline_rmse double")
+
+
 def distinct_id_bins(rows: DataFrame, id_cols=("pu_location_id", "do_location_id"),
                      floor: int = 32) -> int:
     """Bins enough for every distinct zone ID to get its own split point."""

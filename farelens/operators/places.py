@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions import columns as C
-from farelens.session import bounded_broadcast
+from farelens.session import bounded_broadcast, stored
 
 EXACT = "exact"
 CONTAINS = "contains"
@@ -180,6 +180,44 @@ def route_distances(integrated: DataFrame) -> DataFrame:
             .agg(F.avg("trip_distance").alias("avg_distance")))
 
 
+def shortest_paths(routes: DataFrame, starts: DataFrame) -> DataFrame:
+    """The shortest way over known routes from each zone in ``starts`` to every zone it reaches.
+
+    Ways grow by one route a round, and only those that got shorter in the last round
+    are continued. Returns ``pu_location_id``, ``do_location_id`` and ``path_distance``; a way
+    back to its own start leads through other zones unless such a route is
+    known. Distances must not be negative. There are at most as many ways as
+    pairs of zones.
+    """
+    known = stored(routes.select(F.col("pu_location_id").alias("via"), F.col("do_location_id").alias("next"), "avg_distance"))
+    legs = bounded_broadcast(known, ROUTE_BROADCAST_ROWS)
+    ends = ["pu_location_id", "do_location_id"]
+    best = stored(starts.select("pu_location_id").distinct().join(known, F.col("pu_location_id") == F.col("via"))
+                  .select("pu_location_id", F.col("next").alias("do_location_id"), F.col("avg_distance").alias("path_distance")))
+    fresh = best
+    while not fresh.isEmpty():
+        longer = (fresh.join(legs, F.col("do_location_id") == F.col("via"))
+                  .groupBy("pu_location_id", F.col("next").alias("do_location_id"))
+                  .agg(F.min(F.col("path_distance") + F.col("avg_distance")).alias("longer")))
+        joined = stored(longer.join(best, ends, "full"))
+        fresh = joined.where("longer < path_distance or path_distance is null").select(*ends, F.col("longer").alias("path_distance"))
+        best = joined.select(*ends, F.least("path_distance", "longer").alias("path_distance"))
+    return best
+
+
+def unseen_distances(requests: DataFrame, routes: DataFrame) -> DataFrame:
+    """Distances over known routes for all requested pairs of zones that have no history.
+
+    ``requests`` is the result of :func:`settle_distance`. Pairs that no path connects keep
+    the default distance.
+    """
+    ends = ["pu_location_id", "do_location_id"]
+    unseen = stored(requests.where("distance_source = 'default'").select(*ends).distinct())
+    found = unseen.join(shortest_paths(routes, unseen), ends, "left")
+    return found.select(*ends, F.coalesce("path_distance", F.lit(DEFAULT_DISTANCE)).alias("trip_distance"),
+                        F.when(F.col("path_distance").isNotNull(), "path").otherwise("default").alias("distance_source"))
+
+
 def settle_distance(requests: DataFrame, routes: DataFrame, given: F.Column) -> DataFrame:
     """Add ``trip_distance`` and ``distance_source`` to resolved requests.
 

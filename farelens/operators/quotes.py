@@ -239,7 +239,8 @@ def reply_text() -> F.Column:
 
     def priced(name: str, label: str) -> F.Column:
         sign = F.when(F.col(name) < 0, "-").otherwise("")
-        return F.concat(F.lit(f"{label} "), sign, F.lit("$"), F.format_string("%.2f", F.abs(name)))
+        amount = F.concat(F.lit(f"{label} "), sign, F.lit("$"), F.format_string("%.2f", F.abs(name)))
+        return F.when(F.col(name).isNotNull(), amount)
 
     tool = F.col("tool")
     zone = F.coalesce(F.col("zone"), F.concat(F.lit("zone "), F.col("location_id").cast("string")))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.functions import columns as C
+from farelens.operators import features, sampling, trips, weather
+from farelens.session import bounded_broadcast
 
 
 def _fare_stats(*extra):
@@ -263,3 +265,77 @@ def busiest_routes(valid: DataFrame, top: int = 20) -> DataFrame:
     routes = route_fare_summary(valid)
     return routes.orderBy(F.col("trips").desc(), F.col("pu_location_id"),
                           F.col("do_location_id")).limit(top)
+
+
+# -------------------------------------------------------------- deliveries
+
+
+def delivery_yield(records: DataFrame, zones: DataFrame, daily: DataFrame) -> DataFrame:
+    """Rows per monthly file that reach each step from raw record to scored trip.
+
+    All steps are conditions on one pass over the records. Only the zones that the
+    weather-aware model was trained on are found beforehand; they are
+    bounded by the zone lookup.
+    """
+    timed = trips.with_calendar(trips.with_pickup_times(records))
+    days = bounded_broadcast(daily, weather.DAILY_WEATHER_BROADCAST_ROWS)
+    rows = trips.enrich_zones(timed, zones, ("pu",)).join(days, F.col("pickup_date") == F.col("obs_date"), "left")
+    valid = F.coalesce(trips.is_valid(), F.lit(False))
+    complete = valid & F.col("obs_date").isNotNull() & features.is_complete(
+        rows, features.WEATHER_NUMERIC + (features.LABEL,), ("pu_zone",))
+    trained = (rows.where(complete & (sampling.split_of(F.col("trip_id")) == sampling.TRAIN))
+               .select(F.col("pu_zone").alias("trained_zone")).distinct())
+    rows = rows.join(bounded_broadcast(trained, trips.ZONE_BROADCAST_ROWS, materialize=True),
+                     F.col("pu_zone") == F.col("trained_zone"), "left")
+    steps = {
+        "valid_rows": valid, "dated_rows": valid & F.col("pickup_ts").isNotNull(),
+        "weather_rows": valid & F.col("obs_date").isNotNull(), "complete_rows": complete,
+        "scored_rows": complete & F.col("trained_zone").isNotNull()}
+    return rows.groupBy("file_month").agg(
+        F.count(F.lit(1)).alias("raw_rows"), *(F.count_if(reached).alias(name) for name, reached in steps.items()))
+
+
+# ---------------------------------------------------------- taxis on the road
+
+SHARE_SECONDS = 600
+
+
+def shareable_trips(records: DataFrame) -> DataFrame:
+    """Trips per directed route and how many of them another one could have joined.
+
+    A trip can be shared if another on the same route starts at most ten minutes before or
+    after it. Trips are first reduced to slots of ten minutes. Those in a slot with
+    company can all be shared; a lone one is compared with the last start in the slot before
+    and the first in the slot after. Only slots are ordered by route, so a busy
+    route never gathers its trips in one task. Resent records count once.
+    """
+    route = ["pu_location_id", "do_location_id"]
+    dated = trips.with_pickup_times(trips.valid_trips(records)).where(
+        F.col("pickup_ts").isNotNull() & F.col(route[0]).isNotNull() & F.col(route[1]).isNotNull())
+    start = C.wall_clock_seconds(F.col("pickup_ts"))
+    single = (dated.select("trip_id", *route, start.alias("start")).groupBy("trip_id")
+              .agg(*(F.min(c).alias(c) for c in (*route, "start"))))
+    slots = single.groupBy(*route, F.floor(F.col("start") / SHARE_SECONDS).alias("slot")).agg(
+        F.count(F.lit(1)).alias("trips"), F.min("start").alias("first"), F.max("start").alias("last"))
+    order = Window.partitionBy(*route).orderBy("slot")
+    near = F.coalesce((F.col("first") - F.lag("last").over(order) <= SHARE_SECONDS)
+                      | (F.lead("first").over(order) - F.col("last") <= SHARE_SECONDS), F.lit(False))
+    return (slots.withColumn("near", near).groupBy(*route)
+            .agg(F.sum("trips").alias("trips"),
+                 F.sum(F.when((F.col("trips") > 1) | F.col("near"), F.col("trips")).otherwise(0)).alias("shareable_trips")))
+
+
+def zone_taxi_balance(records: DataFrame) -> DataFrame:
+    """Taxis leaving and reaching each zone per hour, and the day's balance so far.
+
+    Both ends of a trip come from one pass and are counted before hours are ordered.
+    """
+    timed = trips.with_pickup_times(trips.valid_trips(records))
+    ends = timed.select(F.explode(F.array(
+        F.struct(F.col("pu_location_id").alias("location_id"), F.col("pickup_ts").alias("ts"), F.lit(1).alias("out")),
+        F.struct(F.col("do_location_id").alias("location_id"), F.col("dropoff_ts").alias("ts"), F.lit(0).alias("out"))))
+        .alias("e")).select("e.*").where("location_id is not null and ts is not null")
+    hourly = ends.groupBy("location_id", F.to_date("ts").alias("event_date"), F.hour("ts").alias("hour")).agg(
+        F.sum("out").alias("departures"), F.sum(1 - F.col("out")).alias("arrivals"))
+    day = Window.partitionBy("location_id", "event_date").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return hourly.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(day))

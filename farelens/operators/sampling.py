@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions import columns as C
+from farelens.session import stored
 
 SEED = 42
 SPLIT_SALT = str(SEED)
@@ -50,6 +51,36 @@ def held_back(df: DataFrame, fraction: float = 0.5, key: str = "trip_id") -> Dat
     return df.where(~in_sample(F.col(key), fraction))
 
 
+def kth_smallest(values: DataFrame, column: str, k: int) -> int:
+    """The ``k``-th smallest (from 1) of the bigints in ``column``.
+
+    Four passes settle 16 bits each: values are counted by their leading bits, and
+    only those that share the leading bits of the wanted one go on. The
+    counts, at most 65,536 a pass, are all that reaches the driver.
+    """
+    prefix = None
+    for shift in (48, 32, 16, 0):
+        inside = values if prefix is None else values.where(F.shiftright(column, shift + 16) == prefix)
+        for prefix, count in sorted(inside.groupBy(F.shiftright(column, shift).alias("prefix")).count().collect()):
+            if k <= count:
+                break
+            k -= count
+    return prefix
+
+
+def exact_half(df: DataFrame, key: str = "trip_id", seed: int = SEED) -> DataFrame:
+    """The rows of exactly half of all different keys, one more if their number is odd.
+
+    Keys are ranked by a hash of one bigint, which maps no two keys to the same value,
+    so the half below the middle rank is exact and depends on nothing but
+    keys and seed. All copies of a kept key stay. ``key`` must not be NULL.
+    """
+    rank = F.xxhash64(F.col(key).cast("bigint").bitwiseXOR(F.lit(seed).cast("bigint")))
+    ranks = stored(df.select(key).distinct().select(rank.alias("rank")))
+    count = ranks.count()
+    return df.where(rank <= kth_smallest(ranks, "rank", (count + 1) // 2)) if count else df
+
+
 def with_fold(df: DataFrame, folds: int = 2, key: str = "trip_id") -> DataFrame:
     """Add ``fold`` in 0 .. folds-1; copies of a key share a fold."""
     return df.withColumn("fold", C.hash_bucket(F.col(key), FOLD_SALT, folds).cast("int"))

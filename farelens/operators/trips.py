@@ -3,7 +3,7 @@ attach zones and compare each fare with its borough's mean."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions import columns as C
@@ -38,15 +38,19 @@ def with_time_bin(df: DataFrame) -> DataFrame:
     return df.withColumn("time_bin", C.time_bin(F.col("hour")))
 
 
+def is_valid() -> Column:
+    """True for a positive fare and a positive distance, neither of them NaN."""
+    return ((F.col("fare_amount") > 0) & ~F.isnan("fare_amount")
+            & (F.col("trip_distance") > 0) & ~F.isnan("trip_distance"))
+
+
 def valid_trips(trips: DataFrame) -> DataFrame:
     """Trips with a positive fare and a positive distance.
 
     NULL or NaN in either column fails; the total is not tested. The two
     comparisons are pushed into the Parquet scan.
     """
-    return trips.where(
-        (F.col("fare_amount") > 0) & ~F.isnan("fare_amount")
-        & (F.col("trip_distance") > 0) & ~F.isnan("trip_distance"))
+    return trips.where(is_valid())
 
 
 def zone_role(zones: DataFrame, prefix: str) -> DataFrame:

@@ -3,7 +3,7 @@ to the weather of their pickup day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelens.session import bounded_broadcast
@@ -53,6 +53,35 @@ def daily_weather(weather: DataFrame, fill_missing: bool = True) -> DataFrame:
     return per_day.select("obs_date", *MEASURES)
 
 
+def daily_temperatures(weather: DataFrame) -> DataFrame:
+    """Every calendar day's temperature, gaps filled from the nearest measured days.
+
+    Between two measured days the temperature lies on the straight line; before the
+    first and after the last it stays level. Days without a row from any station
+    are filled too. ``measured`` tells real means from filled ones. The calendar is small
+    enough to be ordered in one task.
+    """
+    days = daily_weather(weather, fill_missing=False).select("obs_date", "tavg")
+    span = days.agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("obs_date"))
+    known = F.when(F.col("tavg").isNotNull(), F.struct("obs_date", "tavg"))
+    order = Window.orderBy("obs_date")
+    near = calendar.join(days, "obs_date", "left").select(
+        "obs_date", "tavg", F.last(known, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("before"),
+        F.first(known, ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing)).alias("after"))
+    share = F.datediff("obs_date", "before.obs_date") / F.datediff("after.obs_date", "before.obs_date")
+    between = F.col("before.tavg") + (F.col("after.tavg") - F.col("before.tavg")) * share
+    return near.select("obs_date", F.coalesce("tavg", between, "before.tavg", "after.tavg").alias("tavg"),
+                       F.col("tavg").isNotNull().alias("measured"))
+
+
+def daily_weather_without_gaps(weather: DataFrame) -> DataFrame:
+    """:func:`daily_weather` with filled temperatures instead of zeros, for every calendar day."""
+    rest = daily_weather(weather).drop("tavg")
+    return (daily_temperatures(weather).drop("measured").join(rest, "obs_date", "left")
+            .na.fill(0.0, ["prcp", "snow"]).select("obs_date", *MEASURES))
+
+
 def join_daily_weather(trips: DataFrame, daily: DataFrame) -> DataFrame:
     """Inner join on pickup date; trips on days without weather drop out.
 

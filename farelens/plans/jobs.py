@@ -17,7 +17,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelens.operators import features, models, places, quotes, reports, sampling, trips, weather
+from farelens.operators import demand, features, models, places, quotes, ranges, reports, sampling, trips, weather
 from farelens.session import stored
 from farelens.sources import sinks, tables
 
@@ -191,6 +191,33 @@ def route_model_training(spark: SparkSession, integrated_path: str,
     return sinks.read_current(spark, out.table("route_distances"))
 
 
+def demand_training(timed_trips: DataFrame, daily: DataFrame, until: str, out: OutputPaths) -> DataFrame:
+    """Fit hourly demand on all days before ``until``, store the model and predict the days from then on.
+
+    ``timed_trips`` holds valid trips with calendar features and ``pu_borough``.
+    """
+    rows = stored(demand.hourly_demand(timed_trips, daily))
+    sinks.save_model(demand.demand_model().fit(rows.where(F.col("obs_date") < until)), out.model("hourly_demand"))
+    later = sinks.load_model(out.model("hourly_demand")).transform(rows.where(F.col("obs_date") >= until))
+    return later.select("pu_borough", "obs_date", "hour", "trips", "predicted_trips")
+
+
+def fare_range_training(route_rows: DataFrame, requests: DataFrame, out: OutputPaths) -> DataFrame:
+    """Fit and store fare ranges, write those of all accepted requests, and return those of the test trips.
+
+    ``route_rows`` are the route models' training rows; ``requests`` have the same features and a status.
+    """
+    spark = route_rows.sparkSession
+    split = stored(sampling.with_split(route_rows))
+    train = split.where(F.col("split") == sampling.TRAIN).drop("split")
+    pipeline = models.numeric_pipeline(features.ROUTE_RAIN_NUMERIC, models.route_forest(models.distinct_id_bins(train)))
+    ranges.fit_ranges(train, pipeline).save(spark, out.model("fare_ranges"))
+    fitted = ranges.FareRanges.load(spark, out.model("fare_ranges"))
+    accepted = requests.where(F.col("status") == quotes.STATUS_OK).select("request_id", *features.ROUTE_RAIN_NUMERIC)
+    sinks.write_table(fitted.apply(accepted).select("request_id", "fare_low", "fare_high"), out.table("quote_ranges"))
+    return fitted.apply(split.where(F.col("split") == sampling.TEST)).select("trip_id", features.LABEL, "fare_low", "fare_high")
+
+
 # ----------------------------------------------------------------- quotes
 
 

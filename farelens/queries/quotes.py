@@ -27,14 +27,18 @@ def quote_basic(spark: SparkSession, data_dir: str) -> DataFrame:
         "fare")
 
 
-def quote_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weather-adjusted fare at the requested hour; impossible hours rejected."""
-    forest = model_queries.route_forest_model(spark, data_dir)
+def weather_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weather fare request with its status and the features it is priced by."""
     resolved = quotes.request_status(_route_requests(spark, data_dir, quotes.PREDICT_FARE_WEATHER))
-    scenario = quotes.route_features(
+    return quotes.route_features(
         quotes.with_rain_precip(resolved),
         F.coalesce(F.col("hour"), F.lit(quotes.DEFAULT_HOUR)).cast("int"))
-    scored = quotes.predict(forest, scenario, "_fare")
+
+
+def quote_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather-adjusted fare at the requested hour; impossible hours rejected."""
+    forest = model_queries.route_forest_model(spark, data_dir)
+    scored = quotes.predict(forest, weather_scenarios(spark, data_dir), "_fare")
     return scored.select(
         "request_id", "pu_location_id", "do_location_id", "trip_distance", "hour", "prcp",
         "status", F.when(F.col("status") == quotes.STATUS_OK, F.col("_fare")).alias("fare"))

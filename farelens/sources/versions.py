@@ -33,6 +33,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``; none if it does not exist."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()]
+
+
 def new_version(path: str) -> str:
     """A fresh version folder under ``path``, ordered by creation time."""
     return f"{path.rstrip('/')}/{VERSIONS}/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
@@ -46,12 +54,7 @@ def mark_committed(spark: SparkSession, version: str, marker: str = MODEL_MARKER
 
 def current(spark: SparkSession, path: str, marker: str = TABLE_MARKER) -> str | None:
     """The newest committed version of ``path``, or None when there is none."""
-    fs, versions = _hadoop_path(spark, f"{path.rstrip('/')}/{VERSIONS}")
-    if not fs.exists(versions):
-        return None
-    names = sorted((status.getPath().getName() for status in fs.listStatus(versions)
-                    if status.isDirectory()), reverse=True)
-    for name in names:
+    for name in sorted(children(spark, f"{path.rstrip('/')}/{VERSIONS}"), reverse=True):
         candidate = f"{path.rstrip('/')}/{VERSIONS}/{name}"
         if exists(spark, f"{candidate}/{marker}"):
             return candidate
