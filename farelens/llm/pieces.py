@@ -1,5 +1,8 @@
 """N-best segmentation of texts into the pieces of a SentencePiece vocabulary.
 
+A piece scores the logarithm of its share among all pieces of the corpus, counted
+once in the model's own encoding, so a common word stays whole rather than falling
+into short pieces.
 All segmentations of a text form a lattice of pieces. A forward Viterbi pass gives
 the best score up to every position; these scores are exact heuristics for an A*
 search backward from the end, which therefore finds segmentations strictly in
@@ -16,8 +19,12 @@ import os
 import re
 import zlib
 from array import array
+from collections import Counter
+from functools import lru_cache
 from hashlib import sha256
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +36,9 @@ UNKNOWN_PENALTY = 10.0
 
 
 class Segmenter:
-    """Encodes with the scores of a model file and decodes back to the same text."""
+    """Segments by the scores of a model file, or by those given per piece, and decodes back to the same text."""
 
-    def __init__(self, model_file: str):
+    def __init__(self, model_file: str, scores: np.ndarray | None = None):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -47,10 +54,14 @@ class Segmenter:
                 text = name.replace(SPACE, " ")
                 self.pieces.append(text.encode())
                 if not (model.is_control(i) or model.is_unknown(i) or re.search("[^ ] ", text)):
-                    self.scores[text] = model.get_score(i), i
+                    self.scores[text] = model.get_score(i) if scores is None else float(scores[i]), i
         self.longest = max(map(len, self.scores))
         self.unknown = min(s for s, _ in self.scores.values()) - UNKNOWN_PENALTY
-        self.cache: dict[str, tuple[list[int], float, float]] = {}
+        # Scores of all pieces, None for what only begins one; a single character always has a score.
+        self.starts: dict[str, float | None] = {text[:n]: self.unknown if n == 1 else None for text in self.scores for n in range(1, len(text))}
+        self.starts |= {text: score for text, (score, _) in self.scores.items()}
+        self.units: dict[str, tuple[float, float, bytes, bytes]] = {}
+        self.choices: dict[tuple[str, int], list[tuple[float, bytes, bytes]]] = {}
 
     def _piece(self, text: str) -> tuple[float, list[int]] | None:
         if found := self.scores.get(text):
@@ -64,18 +75,21 @@ class Segmenter:
         size, lowest = len(unit), float("-inf")
         best, second = [0.0] + [lowest] * size, [lowest] * (size + 1)
         back = [0] * (size + 1)
-        get, longest = self.scores.get, self.longest
+        starts, unknown, longest = self.starts, self.unknown, self.longest
         for start in range(size):
             one, two = best[start], second[start]
             for end in range(start + 1, min(size, start + longest) + 1):
-                found = get(unit[start:end])
-                if found is None:
+                try:
+                    own = starts[unit[start:end]]
+                except KeyError:
                     if end > start + 1:
-                        continue
-                    found = self.unknown,
-                score = one + found[0]
+                        break
+                    own = unknown
+                if own is None:
+                    continue
+                score = one + own
                 if score > best[end]:
-                    second[end] = max(best[end], two + found[0])
+                    second[end] = max(best[end], two + own)
                     best[end], back[end] = score, start
                 elif score > second[end]:
                     second[end] = score
@@ -101,38 +115,104 @@ class Segmenter:
                     heapq.heappush(queue, (-(score + best[start]), order, start, score, (piece[1], path)))
         return found
 
-    def _unit(self, unit: str) -> tuple[list[int], float, float]:
-        """Ids and score of the best segmentation, and what the second one costs."""
-        if unit not in self.cache:
-            if len(self.cache) >= CACHED_UNITS:
-                self.cache.clear()
-            best, second, back = self.forward(unit)
-            ids, end = [], len(unit)
-            while end:
-                ids[:0] = self._piece(unit[back[end]:end])[1]
-                end = back[end]
-            self.cache[unit] = ids, best[-1], best[-1] - second[-1]
-        return self.cache[unit]
+    def _spelt(self, ids: list[int]) -> tuple[bytes, bytes]:
+        """Ids as 32-bit integers, and what they decode to."""
+        return array("I", ids).tobytes(), b"".join(map(self.pieces.__getitem__, ids))
+
+    def _unit(self, unit: str) -> tuple[float, float, bytes, bytes]:
+        """What the second-best segmentation costs, then score, ids and bytes of the best one."""
+        if len(self.units) >= CACHED_UNITS:
+            self.units.clear()
+        best, second, back = self.forward(unit)
+        ids, end = [], len(unit)
+        while end:
+            ids[:0] = self._piece(unit[back[end]:end])[1]
+            end = back[end]
+        self.units[unit] = found = best[-1] - second[-1], best[-1], *self._spelt(ids)
+        return found
 
-    def encode(self, text: str, count: int = 1) -> list[tuple[float, list[int]]]:
-        """The ``count`` best segmentations of a text with a space put before it."""
+    def _choices(self, unit: str, count: int) -> list[tuple[float, bytes, bytes]]:
+        """Score, ids and bytes of up to ``count`` segmentations, best first."""
+        if (unit, count) not in self.choices:
+            if len(self.choices) >= CACHED_UNITS:
+                self.choices.clear()
+            self.choices[unit, count] = [(score, *self._spelt(ids)) for score, ids in self.n_best(unit, count)]
+        return self.choices[unit, count]
+
+    def segment(self, text: str, count: int = 1) -> list[tuple[float, bytes, bytes]]:
+        """Score, ids and decoded bytes of the ``count`` best segmentations of a text with a space put before it."""
         # The vocabulary's own space sign is spelt in bytes, or it would decode to a space.
         units = UNIT.findall(" " + text)
-        found = [self._unit(unit) for unit in units]
-        total = sum(f[1] for f in found)
-        result = [(0.0, {})]
-        for at in heapq.nsmallest(count - 1, range(len(units)), key=lambda i: found[i][2]):
-            choices = self.n_best(units[at], count)
-            result = heapq.nsmallest(count, ((loss + choices[0][0] - score, chosen | {at: ids} if i else chosen)
-                                             for loss, chosen in result for i, (score, ids) in enumerate(choices)),
-                                     key=lambda r: r[0])
-        return [(total - loss, [i for at, f in enumerate(found) for i in chosen.get(at, f[0])]) for loss, chosen in result]
+        known = self.units
+        found = [known.get(unit) or self._unit(unit) for unit in units]
+        losses, scores, ids, texts = zip(*found)
+        total = sum(scores)
+        result: list[tuple[float, dict[int, tuple]]] = [(0.0, {})]
+        for at, _ in heapq.nsmallest(count - 1, enumerate(losses), key=itemgetter(1)):
+            choices = self._choices(units[at], count)
+            result = heapq.nsmallest(count, ((loss + choices[0][0] - choice[0], chosen | {at: choice} if i else chosen)
+                                             for loss, chosen in result for i, choice in enumerate(choices)),
+                                     key=itemgetter(0))
+        segmentations = []
+        for loss, chosen in result:
+            own_ids, own_texts = list(ids), list(texts)
+            for at, (_, changed, spelt) in chosen.items():
+                own_ids[at], own_texts[at] = changed, spelt
+            segmentations.append((total - loss, b"".join(own_ids), b"".join(own_texts)))
+        return segmentations
+
+    def encode(self, text: str, count: int = 1) -> list[tuple[float, list[int]]]:
+        """Score and ids of the ``count`` best segmentations."""
+        return [(score, array("I", ids).tolist()) for score, ids, _ in self.segment(text, count)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation, without the space put before it."""
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
+@lru_cache(maxsize=1)
+def _segmenter(model_file: str, scores: bytes) -> Segmenter:
+    """Kept between the tasks of a worker, with the words it has seen."""
+    return Segmenter(model_file, np.frombuffer(scores))
+
+
+def piece_scores(docs: DataFrame, model_file: str, text_col: str = "text") -> np.ndarray:
+    """The log probability of every piece in the model's own encoding of all texts.
+
+    Every task counts its different words and encodes each once; the vocabulary bounds what
+    reaches the driver. Half a count is added to each piece.
+    """
+
+    def count(batches):
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_file=model_file)
+        pieces, units = np.zeros(model.get_piece_size(), np.int64), Counter()
+
+        def encoded():
+            # The model puts a space before each unit by itself.
+            for ids, times in zip(model.encode([unit.removeprefix(" ") for unit in units], num_threads=1), units.values()):
+                np.add.at(pieces, ids, times)
+            units.clear()
+
+        for batch in batches:
+            for text in batch.column(0):
+                units.update(UNIT.findall(" " + (text.as_py() or "")))
+                if len(units) > CACHED_UNITS:
+                    encoded()
+        encoded()
+        used = np.flatnonzero(pieces)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(pieces[used])], names=["piece", "times"])
+
+    counts = docs.select(text_col).mapInArrow(count, "piece long, times long").groupBy("piece").agg(F.sum("times")).collect()
+    from sentencepiece import SentencePieceProcessor
+
+    result = np.full(SentencePieceProcessor(model_file=model_file).get_piece_size(), 0.5)
+    for piece, times in counts:
+        result[piece] += times
+    return np.log(result / result.sum())
+
+
 def segment_documents(docs: DataFrame, tokenizer_dir: str | None = None, count: int = 2, with_ids: bool = False,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ``count`` best segmentations of every whole text, one row each.
@@ -143,17 +223,19 @@ def segment_documents(docs: DataFrame, tokenizer_dir: str | None = None, count:
     fewer than ``count`` segmentations. ``tokenizer_dir`` defaults to TOKENIZER_DIR.
     """
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scores = piece_scores(docs, model_file, text_col).tobytes()
     names = [id_col, "rank", "score", "n_pieces", "ids_crc32", "text_sha256"] + ["ids"] * with_ids
     kinds = [pa.int64(), pa.int32(), pa.float64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int32())]
 
     def run(batches):
-        segmenter = Segmenter(model_file)
+        segmenter = _segmenter(model_file, scores)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for rank, (score, ids) in enumerate(segmenter.encode(text.as_py() or "", count), 1):
-                    restored = sha256(segmenter.decode(ids).encode("utf-8", "surrogatepass")).hexdigest()
-                    rows.append((doc, rank, score, len(ids), zlib.crc32(array("I", ids).tobytes()), restored, ids if with_ids else None))
+                for rank, (score, ids, restored) in enumerate(segmenter.segment(text.as_py() or "", count), 1):
+                    # The space put before the text is not part of it.
+                    rows.append((doc, rank, score, len(ids) // 4, zlib.crc32(ids), sha256(memoryview(restored)[1:]).hexdigest(),
+                                 array("I", ids).tolist() if with_ids else None))
             if rows:
                 columns = list(zip(*rows))[:len(names)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)

@@ -5,6 +5,7 @@ All texts, conversations, pages and personal data here are made up for the tests
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -192,6 +193,18 @@ def test_segmentations_come_in_order_and_decode():
         assert all(segmenter.decode(ids) == text for _, ids in found)
 
 
+def test_common_words_stay_whole(spark):
+    texts = ["the government said", "The  government", None, "", "governments ▁x\n" * 3] + ["the government of the people"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = pieces.segment_documents(docs, with_ids=True).collect()
+    segmenter = pieces.Segmenter(model_file)
+    assert all(segmenter.decode(r["ids"]) == (texts[r["doc_id"]] or "") and r["n_pieces"] == len(r["ids"]) for r in rows)
+    assert all(r["text_sha256"] == hashlib.sha256((texts[r["doc_id"]] or "").encode()).hexdigest() for r in rows)
+    best = next(r["ids"] for r in rows if r["doc_id"] == 0 and r["rank"] == 1)
+    assert [segmenter.pieces[i] for i in best] == [b" the", b" government", b" said"]
+
+
 def test_language_scores(docs, texts):
     got = {r["doc_id"]: r for r in language.score_texts(docs, chunk_rows=20).collect()}
     tokens = [word_list(t) + [None] for t in texts]
