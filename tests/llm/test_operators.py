@@ -206,7 +206,7 @@ def test_common_words_stay_whole(spark):
 
 
 def test_language_scores(docs, texts):
-    got = {r["doc_id"]: r for r in language.score_texts(docs, chunk_rows=20).collect()}
+    got = {r["doc_id"]: r for r in language.score_texts(docs, chunk_bytes=4000).collect()}
     tokens = [word_list(t) + [None] for t in texts]
     counts = Counter(t for i, own in enumerate(tokens) if zlib.crc32(str(i).encode()) % 5 != 1 for t in own)
     total = sum(counts.values())
@@ -220,7 +220,7 @@ def test_language_scores_do_not_depend_on_chunks(spark):
     draw = random.Random(8)
     rows = [(i, " ".join(f"w{min(int(draw.paretovariate(0.7)), 500)}" for _ in range(100))) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    one, many = ({r["doc_id"]: r["score"] for r in language.score_texts(docs, chunk_rows=n).collect()} for n in (400, 4))
+    one, many = ({r["doc_id"]: r["score"] for r in language.score_texts(docs, chunk_bytes=n).collect()} for n in (1 << 20, 2000))
     assert abs(sum(many.values()) / sum(one.values()) - 1) < 0.0005
 
 
