@@ -73,13 +73,15 @@ def _pairs(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """An array byte plane by byte plane, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """An array byte plane by byte plane, compressed, after its size in bytes."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _from_planes(data: bytes, kind) -> np.ndarray:
+    planes = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), codec="zstd")
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
 
 
 def _steps(values: np.ndarray) -> bytes:
@@ -150,29 +152,41 @@ def _served(single: np.ndarray, word: np.ndarray, tables: np.ndarray) -> np.ndar
     return single + np.bincount(word, weights=tables, minlength=len(single))
 
 
-def _ask(parts: int, chunk_bytes: int):
-    """Read texts in chunks: their tokens, and each chunk's different pairs with their training counts, by part."""
+def _read(chunk_bytes: int):
+    """Read texts in chunks: each token's place among the chunk's different words, these, and what is known of each text."""
 
     def run(batches):
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            text = batch.column(1)
-            cut = np.cumsum(pc.fill_null(pc.binary_length(text), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 16) // chunk_bytes
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            cut = np.cumsum(sizes + 16) // chunk_bytes
             starts = np.flatnonzero(np.diff(cut, prepend=-1))
             for begin, end in zip(starts, np.append(starts[1:], len(cut))):
                 chunk += 1
-                names, place, lengths = _tokens(text.slice(begin, end - begin))
-                token, pairs = _pairs(place)
-                learn = np.repeat(batch.column(2).slice(begin, end - begin).to_numpy(zero_copy_only=False), lengths)
-                trained = np.bincount(token, weights=learn, minlength=len(pairs)).astype(np.uint32)
-                ids = batch.column(0).slice(begin, end - begin)
-                rows = [("text", 0, chunk, [_planes(place.astype(np.uint32)), _planes(lengths.astype(np.uint32)), _planes(pc.fill_null(ids, 0).to_numpy()),
-                                            _planes(ids.is_valid().to_numpy(zero_copy_only=False))], None)]
+                ids, texts, learn = (batch.column(i).slice(begin, end - begin) for i in range(3))
+                names, place, lengths = _tokens(texts)
+                yield from _messages([("text", 0, chunk, [
+                    _planes(place.astype(np.uint32)), _planes(lengths.astype(np.uint32)), _planes(pc.fill_null(ids, 0).to_numpy()),
+                    _planes(ids.is_valid().to_numpy(zero_copy_only=False)), _steps(names), _planes(learn.to_numpy(zero_copy_only=False))], None)]).to_batches()
+
+    return run
+
+
+def _ask(parts: int):
+    """Each chunk's different pairs with their training counts, by part."""
+
+    def run(batches):
+        for batch in batches:
+            for chunk, data in zip(batch.column(2).to_pylist(), batch.column(3)):
+                place, lengths, _, _, names, learn = data.as_py()
+                names, lengths = _from_steps(names, np.uint64), _from_planes(lengths, np.uint32)
+                token, pairs = _pairs(_from_planes(place, np.uint32).astype(np.int64))
+                trained = np.bincount(token, weights=np.repeat(_from_planes(learn, np.bool_), lengths), minlength=len(pairs)).astype(np.uint32)
                 per_word = np.bincount(pairs >> 32, minlength=len(names)).astype(np.uint32)
                 before, cuts = names[pairs & _LOW], _cut(names, parts)
                 ends = np.searchsorted(pairs, cuts << 32)
-                rows += [("ask", i, chunk, [_steps(names[a:b]), _planes(per_word[a:b]), _planes(before[c:d]), _planes(trained[c:d])], None)
-                         for i, (a, b, c, d) in enumerate(zip(cuts[:-1], cuts[1:], ends[:-1], ends[1:])) if b > a]
+                rows = [("ask", i, chunk, [_steps(names[a:b]), _planes(per_word[a:b]), _steps(before[c:d]), _planes(trained[c:d])], None)
+                        for i, (a, b, c, d) in enumerate(zip(cuts[:-1], cuts[1:], ends[:-1], ends[1:])) if b > a]
                 yield from _messages(rows).to_batches()
 
     return run
@@ -201,8 +215,8 @@ def _gather(parts: int):
         part, asked = table.column("part")[0].as_py(), _by_kind(table)["ask"]
         own = [_from_steps(data[0], np.uint64) for _, data in asked]
         word, names = _places(np.concatenate(own))
-        repeats, before, trained = (np.concatenate([_from_planes(data[i], kind) for _, data in asked])
-                                    for i, kind in ((1, np.uint32), (2, np.uint64), (3, np.uint32)))
+        repeats, trained = (np.concatenate([_from_planes(data[i], np.uint32) for _, data in asked]) for i in (1, 3))
+        before = np.concatenate([_from_steps(data[2], np.uint64) for _, data in asked])
         context, contexts = _places(before)
         pair, pairs = _places((np.repeat(word, repeats) << 32) | context)
         counts = np.bincount(pair, weights=trained, minlength=len(pairs)).astype(np.int64)
@@ -353,8 +367,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def by_part(*messages: DataFrame):
         return reduce(DataFrame.union, messages).groupBy("part")
 
-    read = stored(texts.mapInArrow(_ask(parts, chunk_bytes), MESSAGE), "texts")
-    first = last = stored(by_part(read("ask")).applyInArrow(_gather(parts), MESSAGE), "start")
+    read = stored(texts.mapInArrow(_read(chunk_bytes), MESSAGE), "texts")("text")
+    first = last = stored(by_part(read.mapInArrow(_ask(parts), MESSAGE)).applyInArrow(_gather(parts), MESSAGE), "start")
     alone = stored(by_part(first("single")).applyInArrow(_once, MESSAGE), "once")("alone")
     totals, kept = [numbers(last("seats"))], []
     for number in range(SWEEPS):
@@ -367,6 +381,6 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     trained, distinct, _, _ = totals[0]
     customers, tables = (sum(t[i] for t in totals[BURN_IN + 1:]) / (SWEEPS - BURN_IN) for i in (2, 3))
     answers = by_part(first("words"), first("places"), alone, *kept).applyInArrow(_answer(SWEEPS - BURN_IN), MESSAGE)
-    scored = read("text").union(answers).groupBy("peer").applyInArrow(
+    scored = read.withColumn("data", F.slice("data", 1, 4)).union(answers).groupBy("peer").applyInArrow(
         _score(trained, distinct, customers, tables), "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
