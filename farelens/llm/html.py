@@ -68,10 +68,22 @@ LABELLED_BLOCKS = """
 18 0.0 45 0.0 33 0.0 0 0 1
 70 0.0 40 0.0 0 0.0 0 0 1
 55 0.0 2 1.0 3 1.0 0 0 1
-3 0.0 0 0.0 0 0.0 0 0 0
+3 0.0 0 0.0 0 0.0 0 0 1
+2 0.0 0 0.0 0 0.0 0 0 1
+1 0.0 0 0.0 0 0.0 0 0 1
+12 0.0 0 0.0 0 0.0 0 0 1
+3 1.0 0 0.0 0 0.0 0 0 0
 60 0.0 20 0.0 30 0.0 0 1 0
 80 0.0 5 0.0 70 0.0 1 1 0
-45 0.9 40 0.0 30 0.0 1 0 0
+45 0.9 40 0.0 30 0.0 1 0 1
+20 1.0 40 0.0 30 0.0 1 0 1
+12 1.0 25 0.0 60 0.0 1 0 1
+60 1.0 0 0.0 0 0.0 1 0 1
+9 1.0 30 0.0 45 0.0 1 0 1
+30 0.0 20 1.0 40 0.0 1 0 1
+40 0.0 12 1.0 0 0.0 1 0 1
+25 0.0 60 1.0 3 0.0 1 0 1
+6 0.0 15 1.0 30 0.0 1 0 1
 50 1.0 20 0.0 60 0.0 0 0 0
 """
 
@@ -82,6 +94,10 @@ FURNITURE_NAMES = {
     "disclaimer", "footer", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "recommended", "related", "replies", "reply", "responses", "search",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words that say little inside an article, where a search or a notice may be its subject.
+ONLY_OUTSIDE = {"alert", "banner", "dialog", "disclaimer", "discussion", "header", "masthead", "menu", "notice", "search"}
+# A class, id or role of just such a word marks what an element holds as text, whatever else it is called.
+TEXT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 INLINE_TAGS = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -91,7 +107,7 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?][^>]*>", re.S | re.I)
+    r"|<[!?][^>]*>|<[a-z/!?][^>]*\Z", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_PARTS = re.compile(r"[a-z]+")
 
@@ -168,10 +184,13 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
                 in_link = False
         elif not m[4].endswith("/"):
             _, article, furniture = open_tags[-1]
-            names = {part for found in NAMED.findall(m[4]) for part in NAME_PARTS.findall("".join(found).lower())}
+            names = {name for found in NAMED.findall(m[4]) for name in "".join(found).lower().split()}
+            parts_of_names = {part for name in names for part in NAME_PARTS.findall(name)}
             article = article or tag in ("article", "main")
             furniture = furniture or tag in FURNITURE_TAGS or tag == "header" and not article
-            furniture = furniture or tag not in ("article", "main", "body") and bool(names & FURNITURE_NAMES)
+            telling = FURNITURE_NAMES - ONLY_OUTSIDE if article else FURNITURE_NAMES
+            furniture = furniture or (tag not in ("article", "main", "body") and not names & TEXT_NAMES
+                                      and bool(parts_of_names & telling))
             open_tags.append((tag, article, furniture))
     add(page[end:])
     close()

@@ -118,6 +118,20 @@ def test_main_text_of_a_page():
     assert html.main_text("", html.block_tree()) == "" and html.main_text("<p", html.block_tree()) == ""
 
 
+def test_main_text_of_other_layouts():
+    long = "This made-up paragraph is long enough to be read as the text of a page about nothing in particular."
+    nav, tree = "<nav><a href=/>Home</a> <a href=/b>More</a></nav>", html.block_tree()
+    pages = {
+        "<p>Hello world.</p>": "Hello world.",
+        f"{nav}<div class='post header-wide'><p>{long}</p><p>{long}</p></div>": f"{long}\n{long}",
+        f"{nav}<article><p>{long}</p><p><a href=x>{long}</a></p><p>{long}</p></article>": f"{long}\n{long}\n{long}",
+        f"<article><p>{long}</p><div class='search results'><p>{long}</p></div></article>": f"{long}\n{long}",
+        f"<article><p>{long}</p></article><div class='site-header'><p>{long}</p></div><div id='post-comments'>{long}</div>": long,
+        "<p><a href=x>Only a link</a></p>": "", f"{nav}<footer>{long}</footer>": ""}
+    for page, text in pages.items():
+        assert html.main_text(page, tree) == text, page
+
+
 def test_base_spans_of_personal_data(spark):
     texts = ["a@b.c%d@e.f x@y", "1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111 1111 1111, 4111 1111 1111 1112", "+1 (017) 555-7713 +1",
              None, "", "é 10.0.0.1", "9" * 40000]
