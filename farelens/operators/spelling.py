@@ -87,7 +87,10 @@ def match_misspelt(resolved: DataFrame, zones: DataFrame) -> DataFrame:
     signs = keys.withColumn("signs", F.split("text", ""))
     parts = F.flatten(F.array(*map(_substrings, sizes))) if sizes else F.array().cast("array<string>")
     candidates = (signs.select("text", F.explode(F.array_distinct(parts)).alias("piece")).join(pieces, "piece")
-                  .select("text", "name", "near_id").distinct().withColumn("errors", errors("name", "text")))
+                  .select("text", "name", "near_id").distinct())
+    # The pairs are few bytes but much work, so they keep all partitions.
+    tasks = int(resolved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = candidates.repartition(tasks, "text", "name").withColumn("errors", errors("name", "text"))
     rank = F.struct((F.col("errors") - F.length("name")).alias("left"), "errors", "near_id")
     best = (candidates.where(F.col("errors") * CHARACTERS_PER_ERROR <= F.length("name"))
             .groupBy("text").agg(F.min(rank).alias("best")))
