@@ -149,19 +149,34 @@ def test_phone_numbers_without_plus_are_proposed(spark):
     assert spans == {0: ["555-123-4567"], 1: ["0049 30 1234567"], 2: ["(017) 555-7713"], 3: ["030 1234567"], 4: []}
 
 
-def test_near_vectors_match_all_pairs(spark):
+@pytest.mark.parametrize("cell_rows", [256, 0.1, 0.0001])
+def test_near_vectors_match_all_pairs(spark, cell_rows):
+    """Small cells give the tables that one, sixteen thousand times and very many more rows would have."""
     draw = np.random.default_rng(3)
     base = draw.standard_normal((60, 32))
     near = base[:30] + 0.3 * draw.standard_normal((30, 32))
     table = np.concatenate([base, near, base[:3]]).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(table)] + [(900, None), (901, [0.0] * 32), (902, [math.nan] * 32), (903, [])]
-    got = {r["vec_id"]: r for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    got = {r["vec_id"]: r for r in vectors.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>"), cell_rows=cell_rows).collect()}
     unit = table.astype(float) / np.linalg.norm(table.astype(float), axis=1, keepdims=True)
     links = unit @ unit.T >= 0.9
     assert [got[i]["n_links"] for i in range(len(table))] == (links.sum(axis=1) - 1).tolist()
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in (900, 901, 902, 903))
 
 
+def test_sorted_windows_count_like_all_pairs():
+    projected = np.round(np.random.default_rng(2).standard_normal((70, 5)), 1)
+    counted = vectors.Windows(projected[20:], 0.5).collisions(projected[:30])
+    apart = np.abs(projected[:30, None] - projected[None, 20:])
+    assert ((apart < 0.499).sum(axis=2) <= counted).all() and (counted <= (apart < 0.501).sum(axis=2)).all()
+
+
+def test_cell_tables_grow_slowly():
+    copies = [vectors.cell_tables(count, 0.9)[0] for count in (10 ** 4, 10 ** 5, 10 ** 6, 10 ** 7)]
+    assert copies == sorted(copies) and copies[-1] < 4 * copies[0]
+
+
 def test_new_links_keep_earlier_ones():
     root = vectors._joined(np.arange(9), np.array([2, 2, 1, 0]), np.array([5, 6, 7, 8]))
     assert vectors._joined(root, np.array([5, 6]), np.array([7, 8])).tolist() == [0, 0, 0, 3, 4, 0, 0, 0, 0]
