@@ -77,13 +77,13 @@ def _stem_counts(batches):
          pa.array([found[0][n] for n in names], pa.int64())], names=["stem", "toxic", "other"])
 
 
-def learn_stems(labelled: DataFrame, count: int = STEMS) -> list[tuple[str, int, int]]:
+def learn_stems(labelled: DataFrame, count: int = STEMS, by_chance: bool = False) -> list[tuple[str, int, int]]:
     """Stems that mark toxic documents, strongest first, with their document counts.
 
     ``labelled`` has text and toxic (0 or 1). A stem must be at least ten times as
     frequent in toxic documents as elsewhere, by more than chance: very many stems
     are tried, so the log-likelihood ratio has to exceed what about CHANCE_STEMS of
-    them reach by luck.
+    them reach by luck. With ``by_chance`` the ratio only ranks the stems.
     Copies of a text count once.
     """
     labelled = labelled.dropDuplicates(["text", "toxic"])
@@ -96,9 +96,12 @@ def learn_stems(labelled: DataFrame, count: int = STEMS) -> list[tuple[str, int,
     rows, share = F.col("toxic") + F.col("other"), toxic / (toxic + other)
     surprise = (F.col("toxic") * F.log(F.col("toxic") / (rows * share))
                 + F.when(F.col("other") > 0, F.col("other") * F.log(F.col("other") / (rows * (1 - share)))).otherwise(0.0))
-    best = (summed.withColumn("odds", odds)
-            .where((F.col("odds") > math.log(10)) & (surprise > math.log(summed.count() / CHANCE_STEMS + 1)))
-            .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "stem").limit(count))
+    frequent = summed.withColumn("odds", odds)
+    if by_chance:
+        best = frequent.where("odds > 0").orderBy(F.desc(surprise), "stem").limit(count)
+    else:
+        best = (frequent.where((F.col("odds") > math.log(10)) & (surprise > math.log(summed.count() / CHANCE_STEMS + 1)))
+                .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "stem").limit(count))
     return [(r["stem"], r["toxic"], r["other"]) for r in best.collect()]
 
 
@@ -196,7 +199,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     read; of the others, a fixed hash-chosen share of about ``labelled_rows`` rows
     trains the stems and the classifier. Only the text is an input of the score.
     Null and empty texts get the score of a text without any stem. Repeated rows
-    are scored alike; without both kinds of labels every score is 0.
+    are scored alike. If the labels are too few to tell any stem from chance, the likeliest
+    stems still rank the documents, but all scores stay below 0.5 and none is predicted
+    to be toxic; without any toxic label every score is 0.
     """
     known_ids = (labels.where(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull() & ~is_held_out(id_col))
                  .groupBy(F.col(id_col).cast("long").alias("id")).agg(F.max("toxic").cast("int").alias("toxic")))
@@ -205,6 +210,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     labelled = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(known_ids, "id")
     labelled = _stored(labelled)
     known = learn_stems(labelled)
+    certain = bool(known)
+    known = known or learn_stems(labelled, VOTERS, by_chance=True)
     held_out = is_held_out("id").alias("held_out")
     if not known:
         return docs.select(F.col(id_col).cast("long").alias("id")).select(
@@ -230,6 +237,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         F.struct(F.lit(0.0).alias("label"), ((1 - F.col("p")) * F.col("count")).alias("weight")))).alias("side"))
     taught = _stored(counted.transform(taught.select("found", "side.label", "side.weight").where("weight > 1e-6").coalesce(4)))
     fitted = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, standardization=False).fit(taught)
-    score = vector_to_array("probability")[1]
+    score = vector_to_array("probability")[1] * (1.0 if certain else 0.49)
     return (fitted.transform(counted.transform(found)).select(F.col("id").alias(id_col), held_out, score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
