@@ -40,6 +40,9 @@ def test_distances_with_more_values_than_bins_are_binned(trips):
     (edges,) = model.stages[0].getSplitsArray()
     assert 60 <= len(edges) - 1 <= 64
     assert model.transform(many).count() == 2000
+    # Bins are split in their order, as distances are, not as categories.
+    tree = model.stages[-1].trees[0].toDebugString
+    assert "feature 0 <=" in tree and "feature 0 in" not in tree
 
 
 def test_zones_are_numbered_by_all_their_trips(trips):
