@@ -43,7 +43,6 @@ LOOSE = {
 CONTEXT = 24
 CONTEXT_WORDS = {"email": "mail|contact|write", "ip": "ip|host|server|address", "card": "card|visa|pay|account",
                  "phone": "tel|phone|call|mobile|fax"}
-TRAINING_ROWS = 20_000
 BROADCAST_ROWS = 200_000
 PRECISION = 0.95
 FEATURES = ["kind_code", "length", "digits", "groups", "letters", "luhn", "small_parts", "glued_before", "glued_after",
@@ -162,13 +161,12 @@ def _rewritten(base: DataFrame) -> DataFrame:
     return base.withColumn("body", body)
 
 
-def _fit(base: DataFrame, candidates: DataFrame, limit: int):
-    """The fitted trees and a threshold per kind, or None without both kinds of rows."""
-    order = F.xxhash64("row", "kind", "start")
-    positive = base.orderBy(order).limit(limit // 4)
-    rows = positive.union(_rewritten(positive)).withColumn("label", F.lit(1.0)).union(
-        candidates.where(~F.col("loose_form")).drop("loose_form").orderBy(order).limit(limit // 2).withColumn("label", F.lit(0.0)))
-    rows = _stored(_features(rows).select("row", "kind", "label", "features").coalesce(2))
+def _fit(base: DataFrame, candidates: DataFrame):
+    """The trees and a threshold per kind, fitted on all spans, or None without both kinds of rows."""
+    rows = base.union(_rewritten(base)).withColumn("label", F.lit(1.0)).union(
+        candidates.where(~F.col("loose_form")).drop("loose_form").withColumn("label", F.lit(0.0)))
+    rows = _features(rows).select("row", "start", "kind", "label", "features")
+    rows = _stored(rows.repartition("row", "start").sortWithinPartitions("row", "start", "kind", "label"))
     if rows.select("label").distinct().count() < 2:
         return None
     tuned = F.pmod(F.xxhash64("row"), F.lit(4)) == 0
@@ -186,15 +184,14 @@ def _fit(base: DataFrame, candidates: DataFrame, limit: int):
     return model, limits
 
 
-def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  training_rows: int = TRAINING_ROWS) -> DataFrame:
+def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find personal data in every whole text.
 
     Returns the id column, ``row`` (a hash of id and text), ``base`` and ``added``:
     arrays of (kind, start, end), in code points with exclusive ends, ordered by
     start and then kind. Null counts as an empty text. Base spans follow the strict patterns alone; added spans
-    are in a looser notation and never overlap base spans or better-scored ones. At most
-    ``training_rows`` spans fit the trees. Every input row gives one row.
+    are in a looser notation and never overlap base spans or better-scored ones.
+    All spans found fit the trees. Every input row gives one row.
     """
     found = _stored(find_spans(docs, id_col, text_col))
     # Which notations are loose shows in the body; candidates that fail the checks are the negative examples.
@@ -203,7 +200,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         form = F.col("body").rlike("^(?:" + LOOSE[kind] + ")$")
         loose_form = F.when(F.col("kind") == kind, form & _valid(kind, F.col("body"))).otherwise(loose_form)
     candidates = _each(found, "candidates").withColumn("loose_form", loose_form)
-    fitted = _fit(_each(found, "base"), candidates, training_rows)
+    fitted = _fit(_each(found, "base"), candidates)
     place = {kind: i for i, kind in enumerate(KINDS)}
     ranks = F.create_map(*(F.lit(x) for pair in place.items() for x in pair))
 
