@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -80,6 +81,21 @@ def test_misspelt_names_match_brute_force(spark):
     assert got["dunmere hieghts north"][2] == 2
 
 
+def test_long_names_and_many_long_texts_are_compared_in_full():
+    """The texts are made up; 40 texts of 8000 characters against 250 names have to take seconds."""
+    draw = random.Random(8)
+    long_name = "".join(draw.choice("abcd") for _ in range(90))
+    texts = ["xx" + long_name[:40] + "z" + long_name[41:] + "yy", long_name[5:], "", "é𝒳"]
+    names = [long_name, "ab", "é𝒳!"]
+    assert spelling.fewest_errors(names, texts).tolist() == [[brute_errors(n, t) for n in names] for t in texts]
+    names = ["".join(draw.choice("abcdefgh") for _ in range(16)) for _ in range(250)]
+    texts = ["".join(draw.choice("abcdefgh") for _ in range(8000)) for _ in range(40)]
+    start = time.process_time()
+    errors = spelling.fewest_errors(names, texts)
+    assert time.process_time() - start < 10
+    assert errors[3, 7] == brute_errors(names[7], texts[3])
+
+
 def test_shortest_paths_match_brute_force(spark):
     draw = random.Random(7)
     routes = {(draw.randrange(30), draw.randrange(30)): round(draw.uniform(0.5, 9), 2) for _ in range(70)}
