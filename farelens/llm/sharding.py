@@ -23,7 +23,9 @@ from farelens.session import stored
 SHARDS = 16
 TOLERANCE = 0.01
 PROBES = 64
-RANGE_BYTES = 1 << 28
+RANGE_BYTES = 1 << 26
+# Keys and sizes take a few bytes a row, so one task counts very many of them.
+COUNTED_ROWS = 1_000_000
 
 # A key has 40 bits of the text's hash, then 23 bits of the id's.
 ID_BITS = 23
@@ -92,7 +94,9 @@ def find_boundaries(sizes: DataFrame, ranges: int, allowed: np.ndarray, probes:
         if not new:
             best = np.where(np.abs(under) <= np.abs(over), above - 1, above)
             return Boundaries(known.keys[best], known.rows[best], known.bytes[best])
-        keys = np.union1d(known.keys[:-1], np.array(sorted(new), np.uint64))
+        # Of the keys counted before, only those next to a wanted place are needed again.
+        near = np.union1d(known.keys[above - 1], known.keys[above])
+        keys = np.union1d(np.append(near[near < END], np.uint64(0)), np.array(sorted(new), np.uint64))
         counts = [np.append(0, np.cumsum(c)[1:]) for c in _counted(sizes, keys)]
         known = Boundaries(np.append(keys, np.uint64(END)), *counts)
 
@@ -108,12 +112,12 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, keep: tuple[str, ...]
     group of copies that is larger than this. Null and empty texts count as copies.
     Repeated rows get a slot each. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.struct(id_col, *keep).alias("row"), text_bytes(F.col(text_col)).alias("size"), _key(id_col, text_col).alias("key"))
     sizes = stored(rows.select("key", "size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // range_bytes))
-    pieces = -(-tasks // shards)
+    count, total = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    # Every task sends one count for each probe, so there are as few tasks and ranges as the table needs.
+    sizes = sizes.coalesce(count // COUNTED_ROWS + 1)
+    pieces = max(1, -(-total // (range_bytes * shards)))
     allowed = np.full(shards * pieces, total / (4 * shards * pieces))
     allowed[::pieces] = tolerance * total / shards
     found = find_boundaries(sizes, shards * pieces, allowed)

@@ -55,3 +55,21 @@ def test_few_repeated_and_no_rows(spark, tmp_path):
     sharding.write_shards(sharded, str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards")).count() == 4
     assert sharding.shard_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_counts_do_not_grow_with_the_partitions_of_the_input(spark, monkeypatch):
+    """Rows of counts sent, for the same documents in 2 and in 60 partitions."""
+    rows = [(i, "the same text" if i % 3 else f"text {i}", "x", 5, "y") for i in range(6000)]
+    docs, counted, sent = spark.createDataFrame(rows, SCHEMA), sharding._counted, []
+
+    def watched(sizes, probes):
+        sent[-1] += sizes.rdd.getNumPartitions() * (len(probes) + 1)
+        return counted(sizes, probes)
+
+    monkeypatch.setattr(sharding, "_counted", watched)
+    found = []
+    for partitions in (2, 60):
+        sent.append(0)
+        found.append(sorted(tuple(r) for r in sharding.shard_documents(docs.repartition(partitions)).select("doc_id", "shard", "slot").collect()))
+    assert found[0] == found[1]
+    assert sent[0] == sent[1] < 6000
