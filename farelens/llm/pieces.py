@@ -22,6 +22,7 @@ from array import array
 from collections import Counter
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -33,6 +34,7 @@ SPACE = "▁"
 UNIT = re.compile(r" +[^ ]*|[^ ]+")
 CACHED_UNITS = 500_000
 UNKNOWN_PENALTY = 10.0
+MISSING = object()
 
 
 class Segmenter:
@@ -75,21 +77,21 @@ class Segmenter:
         size, lowest = len(unit), float("-inf")
         best, second = [0.0] + [lowest] * size, [lowest] * (size + 1)
         back = [0] * (size + 1)
-        starts, unknown, longest = self.starts, self.unknown, self.longest
+        score_of, unknown, longest = self.starts.get, self.unknown, self.longest
         for start in range(size):
             one, two = best[start], second[start]
-            for end in range(start + 1, min(size, start + longest) + 1):
-                try:
-                    own = starts[unit[start:end]]
-                except KeyError:
+            for end in range(start + 1, (size if size - start < longest else start + longest) + 1):
+                own = score_of(unit[start:end], MISSING)
+                if own is None:
+                    continue
+                if own is MISSING:
                     if end > start + 1:
                         break
                     own = unknown
-                if own is None:
-                    continue
-                score = one + own
-                if score > best[end]:
-                    second[end] = max(best[end], two + own)
+                score, known = one + own, best[end]
+                if score > known:
+                    other = two + own
+                    second[end] = known if known > other else other
                     best[end], back[end] = score, start
                 elif score > second[end]:
                     second[end] = score
@@ -124,10 +126,14 @@ class Segmenter:
         if len(self.units) >= CACHED_UNITS:
             self.units.clear()
         best, second, back = self.forward(unit)
-        ids, end = [], len(unit)
+        ids, end, whole = [], len(unit), self.scores.get
         while end:
-            ids[:0] = self._piece(unit[back[end]:end])[1]
-            end = back[end]
+            piece, end = unit[back[end]:end], back[end]
+            if known := whole(piece):
+                ids.append(known[1])
+            else:
+                ids += reversed(self._piece(piece)[1])
+        ids.reverse()
         self.units[unit] = found = best[-1] - second[-1], best[-1], *self._spelt(ids)
         return found
 
@@ -191,8 +197,9 @@ def piece_scores(docs: DataFrame, model_file: str, text_col: str = "text") -> np
 
         def encoded():
             # The model puts a space before each unit by itself.
-            for ids, times in zip(model.encode([unit.removeprefix(" ") for unit in units], num_threads=1), units.values()):
-                np.add.at(pieces, ids, times)
+            found = model.encode([unit.removeprefix(" ") for unit in units], num_threads=1)
+            times = np.repeat(np.fromiter(units.values(), np.int64), np.fromiter(map(len, found), np.int64))
+            np.add.at(pieces, np.fromiter(chain.from_iterable(found), np.int64), times)
             units.clear()
 
         for batch in batches:
