@@ -49,3 +49,18 @@ def test_zones_are_numbered_by_all_their_trips(trips):
     stages = models.zone_feature_pipeline(NUMERIC).getStages()
     merged = models.merge_alike(trips.drop("trip_id"))
     assert models.fit_features(stages, merged).stages[0].labels == Pipeline(stages=stages).fit(trips).stages[0].labels
+
+
+def test_more_rows_are_fitted_in_no_more_tasks_while_they_fit_in_memory():
+    assert models.fit_partitions(9_000, 6, 600) == 1
+    assert models.fit_partitions(1_000_000, 6, 600) == models.fit_partitions(60_000_000, 6, 600) == 24
+    wide = models.fit_partitions(30_000_000, 267, 600)
+    assert 30_000_000 * 267 / wide < 51_000_000
+
+
+def test_merged_trips_give_the_model_of_single_trips(trips):
+    pipeline = models.numeric_pipeline(NUMERIC, models.random_forest(num_trees=3))
+    merged = models.merged_trips(trips, (*NUMERIC, "pu_zone"))
+    single = models.fit(pipeline, trips).transform(trips).select("trip_id", F.col("prediction").alias("single"))
+    both = models.fit(pipeline, merged).transform(trips).join(single, "trip_id")
+    assert both.where(F.abs(F.col("prediction") - F.col("single")) > 1e-5).count() == 0
