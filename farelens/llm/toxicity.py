@@ -23,8 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelens.llm.components import _stored
+from farelens.session import bounded_broadcast
 
-LABELLED_ROWS = 20_000
+BROADCAST_ROWS = 1_000_000
+# Different stems that a task counts before it passes the counts on.
+STEMS_HELD = 200_000
 STEMS = 400
 VOTERS = 40
 CHANCE_STEMS = 5
@@ -66,15 +69,22 @@ def is_held_out(id_col: str = "doc_id", remainder: int = 0):
 
 
 def _stem_counts(batches):
-    """Of each stem, in how many toxic and other documents of these batches it occurs."""
+    """Of each stem, in how many toxic and other documents of these batches it occurs, in one or more rows."""
     found = Counter(), Counter()
     for batch in batches:
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             found[toxic].update(stems(text or ""))
-    names = list(found[0] | found[1])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(names, pa.string()), pa.array([found[1][n] for n in names], pa.int64()),
-         pa.array([found[0][n] for n in names], pa.int64())], names=["stem", "toxic", "other"])
+            if len(found[toxic]) > STEMS_HELD:
+                yield _count_rows(*found)
+                found = Counter(), Counter()
+    yield _count_rows(*found)
+
+
+def _count_rows(other: Counter, toxic: Counter) -> pa.RecordBatch:
+    names = list(other.keys() | toxic.keys())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(names, pa.string()), pa.array([toxic[n] for n in names], pa.int64()),
+         pa.array([other[n] for n in names], pa.int64())], names=["stem", "toxic", "other"])
 
 
 def learn_stems(labelled: DataFrame, count: int = STEMS, by_chance: bool = False) -> list[tuple[str, int, int]]:
@@ -85,22 +95,34 @@ def learn_stems(labelled: DataFrame, count: int = STEMS, by_chance: bool = False
     are tried, so the log-likelihood ratio has to exceed what about CHANCE_STEMS of
     them reach by luck. With ``by_chance`` the ratio only ranks the stems.
     Copies of a text count once.
+
+    Toxic documents are counted first. Elsewhere only those stems are counted that
+    could still exceed chance, which are few, so all labelled documents can take part.
     """
-    labelled = labelled.dropDuplicates(["text", "toxic"])
+    labelled = _stored(labelled.dropDuplicates(["text", "toxic"]).select("text", "toxic"))
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, other = sizes.get(1, 0) + 1, sizes.get(0, 0) + 1
-    counts = labelled.select("text", "toxic").mapInArrow(_stem_counts, "stem string, toxic long, other long")
+    share = toxic / (toxic + other)
+
+    def counted(side: int) -> DataFrame:
+        return labelled.where(F.col("toxic") == side).mapInArrow(_stem_counts, "stem string, toxic long, other long")
+
+    on_toxic = _stored(counted(1).groupBy("stem").agg(F.sum("toxic").alias("toxic")))
+    chance = math.log(on_toxic.count() / CHANCE_STEMS + 1)
+    if not by_chance:
+        on_toxic = on_toxic.where(F.col("toxic") * -math.log(share) > chance)
+    elsewhere = (counted(0).join(bounded_broadcast(on_toxic.select("stem"), BROADCAST_ROWS), "stem", "left_semi")
+                 .groupBy("stem").agg(F.sum("other").alias("other")))
+    summed = on_toxic.join(elsewhere, "stem", "left").na.fill(0, ["other"])
     odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("other") + 0.5) / other)
-    summed = _stored(counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-                     .where("toxic > 0"))
-    rows, share = F.col("toxic") + F.col("other"), toxic / (toxic + other)
+    rows = F.col("toxic") + F.col("other")
     surprise = (F.col("toxic") * F.log(F.col("toxic") / (rows * share))
                 + F.when(F.col("other") > 0, F.col("other") * F.log(F.col("other") / (rows * (1 - share)))).otherwise(0.0))
     frequent = summed.withColumn("odds", odds)
     if by_chance:
         best = frequent.where("odds > 0").orderBy(F.desc(surprise), "stem").limit(count)
     else:
-        best = (frequent.where((F.col("odds") > math.log(10)) & (surprise > math.log(summed.count() / CHANCE_STEMS + 1)))
+        best = (frequent.where((F.col("odds") > math.log(10)) & (surprise > chance))
                 .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "stem").limit(count))
     return [(r["stem"], r["toxic"], r["other"]) for r in best.collect()]
 
@@ -191,24 +213,20 @@ class LabelModel:
         self.weights = {voter: 1.0 if voter in full else 0.5 for voter in self.rates}
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document: the id, ``held_out``, ``score`` (0 to 1) and ``predicted`` (0 or 1).
 
     ``labels`` has the id and ``toxic`` (0, 1 or null). Labels of held-out rows are never
-    read; of the others, a fixed hash-chosen share of about ``labelled_rows`` rows
-    trains the stems and the classifier. Only the text is an input of the score.
+    read; all others train the stems and the classifier. Only the text is an input of the score.
     Null and empty texts get the score of a text without any stem. Repeated rows
     are scored alike. If the labels are too few to tell any stem from chance, the likeliest
     stems still rank the documents, but all scores stay below 0.5 and none is predicted
     to be toxic; without any toxic label every score is 0.
     """
-    known_ids = (labels.where(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull() & ~is_held_out(id_col))
-                 .groupBy(F.col(id_col).cast("long").alias("id")).agg(F.max("toxic").cast("int").alias("toxic")))
-    share = min(1.0, labelled_rows / max(1, known_ids.count()))
-    known_ids = _stored(known_ids.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)))
+    known_ids = _stored(labels.where(F.col("toxic").isin(0, 1) & F.col(id_col).isNotNull() & ~is_held_out(id_col))
+                        .groupBy(F.col(id_col).cast("long").alias("id")).agg(F.max("toxic").cast("int").alias("toxic")))
+    known_ids = bounded_broadcast(known_ids, BROADCAST_ROWS)
     labelled = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(known_ids, "id")
-    labelled = _stored(labelled)
     known = learn_stems(labelled)
     certain = bool(known)
     known = known or learn_stems(labelled, VOTERS, by_chance=True)
@@ -230,12 +248,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     model.refine(_stored(found.select(votes).groupBy("votes").count()))
 
     counted = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="found", outputCol="features")
-    taught = found.join(F.broadcast(known_ids.select("id")), "id").select("found", votes)
+    taught = found.join(known_ids, "id").select("found", votes)
     taught = taught.groupBy("found", "votes").count().withColumn("p", model.posterior())
     taught = taught.select("found", F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), (F.col("p") * F.col("count")).alias("weight")),
         F.struct(F.lit(0.0).alias("label"), ((1 - F.col("p")) * F.col("count")).alias("weight")))).alias("side"))
-    taught = _stored(counted.transform(taught.select("found", "side.label", "side.weight").where("weight > 1e-6").coalesce(4)))
+    taught = _stored(counted.transform(taught.select("found", "side.label", "side.weight").where("weight > 1e-6").coalesce(12)))
     fitted = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, standardization=False).fit(taught)
     score = vector_to_array("probability")[1] * (1.0 if certain else 0.49)
     return (fitted.transform(counted.transform(found)).select(F.col("id").alias(id_col), held_out, score.alias("score"))

@@ -279,6 +279,16 @@ def test_stems_count_in_all_labelled_rows(spark):
     assert counts.where("stem = 'plain$'").agg(F.sum("toxic"), F.sum("other")).first() == (40, 400)
 
 
+def test_toxicity_learns_from_every_labelled_row(spark, monkeypatch):
+    """Made-up texts, more than a small share of a large corpus would hold."""
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 9 == 0).cast("int").alias("toxic"))
+    taught = []
+    monkeypatch.setattr(toxicity, "learn_stems", lambda labelled, *_, **__: taught.append(labelled.count()) or [])
+    toxicity.score_toxicity(docs, labels)
+    assert taught[0] == labels.where(~toxicity.is_held_out()).count() > 20_000
+
+
 def test_toxicity_without_labels(docs):
     labels = docs.sparkSession.createDataFrame([], "doc_id long, toxic int")
     assert {r["score"] for r in toxicity.score_toxicity(docs, labels).collect()} == {0.0}
