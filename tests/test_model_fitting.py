@@ -6,7 +6,8 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from farelens.operators import models
+from farelens.operators import models, zone_trees
+from farelens.sources import sinks
 
 NUMERIC = ("trip_distance", "hour")
 
@@ -64,3 +65,31 @@ def test_merged_trips_give_the_model_of_single_trips(trips):
     single = models.fit(pipeline, trips).transform(trips).select("trip_id", F.col("prediction").alias("single"))
     both = models.fit(pipeline, merged).transform(trips).join(single, "trip_id")
     assert both.where(F.abs(F.col("prediction") - F.col("single")) > 1e-5).count() == 0
+
+
+@pytest.fixture(scope="module")
+def zone_trips(trips):
+    """The made-up trips in 40 zones, three of which have fares of their own."""
+    zone = F.col("trip_id") * 7 % 40
+    extra = F.when(zone == 3, 30.0).when(zone == 8, 17.0).when(zone == 39, 11.0).otherwise(0.0)
+    return trips.withColumn("pu_zone", F.format_string("zone %02d", zone)).withColumn("total_amount", F.col("total_amount") + extra).cache()
+
+
+def test_a_tree_over_zones_counts_each_trip_once_and_equals_that_over_one_hot_columns(zone_trips):
+    pipeline = models.zone_feature_pipeline(NUMERIC, models.random_forest(num_trees=1, max_depth=6).setBootstrap(False))
+    model = models.fit(pipeline, zone_trips)
+    assert isinstance(model.stages[-1], zone_trees.ZoneForestModel)
+    plain = pipeline.fit(zone_trips).transform(zone_trips).select("trip_id", F.col("prediction").alias("plain"))
+    both = model.transform(zone_trips).join(plain, "trip_id")
+    assert both.count() == 2000
+    assert both.where(F.abs(F.col("prediction") - F.col("plain")) > 1e-6).count() == 0
+
+
+def test_a_zone_forest_is_as_good_as_one_over_one_hot_columns_and_can_be_stored(spark, zone_trips, tmp_path):
+    pipeline = models.zone_feature_pipeline(NUMERIC, models.random_forest(num_trees=20, max_depth=6))
+    model = models.fit(pipeline, zone_trips)
+    sinks.save_model(model, str(tmp_path / "forest"))
+    loaded = sinks.load_model(str(tmp_path / "forest"), spark).transform(zone_trips).select("trip_id", F.col("prediction").alias("loaded"))
+    assert model.transform(zone_trips).join(loaded, "trip_id").where("prediction = loaded").count() == 2000
+    errors = [models.regression_metrics(m.transform(zone_trips)).first()["rmse"] for m in (model, pipeline.fit(zone_trips))]
+    assert errors[0] < 1.15 * errors[1]
